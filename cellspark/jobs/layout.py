@@ -41,7 +41,7 @@ def plan_splits(spark: SparkSession, root: str) -> DataFrame:
 PLAN_SPLITS_SQL = """
 WITH r AS (
   SELECT region_id, size_bytes,
-         CASE WHEN size_bytes * 10 <= 1800000000 * 12 THEN 1
+         CASE WHEN size_bytes * 10 <= 21600000000 THEN 1
               WHEN size_bytes // 1800000000 > 1 THEN size_bytes // 1800000000 ELSE 2 END AS num FROM regions
 )
 SELECT region_id, CAST(p AS INT) AS piece_no, CAST(num AS INT) AS num,
@@ -153,7 +153,7 @@ RANGE_SPLIT_SCAN_SQL = """
 WITH k AS (SELECT DISTINCT row_key FROM cells WHERE table_name = 'web:visits'),
 r AS (SELECT * FROM regions WHERE table_name = 'web:visits')
 SELECT r.region_id, r.start_key, r.end_key,
-       CAST(CASE WHEN r.size_bytes * 10 <= 1800000000 * 12 THEN 1 ELSE greatest(2, r.size_bytes // 1800000000) END AS BIGINT) AS n_pieces,
+       CAST(CASE WHEN r.size_bytes * 10 <= 21600000000 THEN 1 ELSE greatest(2, r.size_bytes // 1800000000) END AS BIGINT) AS n_pieces,
        count(k.row_key) AS n_rows
 FROM r LEFT JOIN k ON (r.start_key = '' OR k.row_key >= r.start_key) AND (r.end_key = '' OR k.row_key < r.end_key)
 GROUP BY ALL

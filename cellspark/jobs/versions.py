@@ -118,7 +118,7 @@ WITH e AS (
   SELECT DISTINCT event_id, ts, user_id, event_type, props FROM events
    WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL
 ), c AS (
-  SELECT printf('%08d', user_id) AS row_key, event_type AS qualifier, epoch_ms(ts) AS ts, event_id,
+  SELECT printf('%08d', user_id) AS row_key, event_type AS qualifier, epoch_us(ts) // 1000 AS ts, event_id,
          json_extract_string(try_cast(props AS JSON), '$.k') AS value FROM e
 )
 SELECT row_key, qualifier, ts, event_id, value FROM c

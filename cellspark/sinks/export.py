@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from cellspark.tables import CELL_SCHEMA
 
-CELL_ORDER = [F.col("row_key"), F.col("family"), F.col("qualifier"), F.col("ts").desc()]
+def cell_order() -> list:
+    """Cell order: row_key, family, qualifier ascending, then ts descending."""
+    return [F.col("row_key"), F.col("family"), F.col("qualifier"), F.col("ts").desc()]
 
 
 def sorted_by_cells(df: DataFrame, lead: list[str], n_partitions: int | None = None) -> DataFrame:
     """Range-partition on `lead` columns then cell order, and sort within each partition."""
-    order = [F.col(c) for c in lead] + CELL_ORDER
+    order = [F.col(c) for c in lead] + cell_order()
     parts = df.repartitionByRange(n_partitions, *order) if n_partitions else df.repartitionByRange(*order)
     return parts.sortWithinPartitions(*order)
 
