@@ -212,8 +212,7 @@ FROM f GROUP BY ALL
 
 
 def coalesce_output(spark: SparkSession, root: str) -> DataFrame:
-    """All cells written as exactly 4 output files, rows unchanged; read back with the file each row is in."""
+    """All cells written as exactly 4 evenly filled output files and read back; rows unchanged."""
     out = fresh_dir(spark, "four-files")
     write_with_files(read_table(spark, root, "cells"), out, OUTPUT_FILES)
-    back = spark.read.parquet(out)
-    return back.withColumn("file", F.col("_metadata.file_name"))
+    return spark.read.parquet(out)

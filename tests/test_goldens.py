@@ -169,3 +169,16 @@ def test_record_decoding(spark):
     got = sorted((r.offset, r.row_key, r.qualifier, r.value) for r in decode(df).collect())
     assert got == [(1, "k1", "a", "x"), (7, "k7", "café", "é")]
     assert sorted(r.offset for r in undecodable(df).collect()) == [2, 3, 4, 5]
+
+
+def test_output_file_count(spark, sf001):
+    from cellspark.sinks.export import write_with_files
+    from cellspark.tables import read_table
+    from cellspark.work import fresh_dir
+
+    cells = read_table(spark, sf001, "cells")
+    out = fresh_dir(spark, "files")
+    write_with_files(cells, out, 3)
+    back = spark.read.parquet(out)
+    assert back.select(F.input_file_name()).distinct().count() == 3
+    assert back.count() == cells.count()
