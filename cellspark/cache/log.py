@@ -65,12 +65,16 @@ def segments(classified: DataFrame) -> DataFrame:
     return r.withColumn("seg", F.col("resets_before") + F.col("_r")).drop("_r")
 
 
+def current_members(segmented: DataFrame) -> DataFrame:
+    """Add/replace ops of each key's last segment: the datasets the key holds at the end."""
+    last = segmented.groupBy("cache_key").agg(F.max("seg").alias("_last"))
+    m = segmented.join(last, "cache_key").where((F.col("seg") == F.col("_last")) & F.col("effect").isin(MEMBER_EFFECTS))
+    return m.select("cache_key", "op_id", "op_at")
+
+
 def final_members(ops: DataFrame) -> DataFrame:
     """Datasets each key holds at the end: cache_key, pos (1-based, op order), op_id, op_at."""
-    s = segments(classify(ops))
-    last = s.groupBy("cache_key").agg(F.max("seg").alias("_last"))
-    m = s.join(last, "cache_key").where((F.col("seg") == F.col("_last")) & F.col("effect").isin(MEMBER_EFFECTS))
-    return list_positions(m.select("cache_key", "op_id", "op_at"))
+    return list_positions(current_members(segments(classify(ops))))
 
 
 def list_positions(members: DataFrame) -> DataFrame:

@@ -102,17 +102,13 @@ def drop_cached_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def cache_log_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay all ops; store each key's final dataset as Parquet partitioned by day; rows with multiplicity."""
-    classified = log.classify(_ops(spark, root)).persist()
+    seg = log.segments(log.classify(_ops(spark, root))).persist()
     out = fresh_dir(spark, "replayed")
-    classified.where(F.col("effect") == log.REFUSED).select("op_id", "cache_key", "op_at").write.parquet(f"{out}/refused")
-    members = log.list_positions(
-        log.segments(classified)
-        .join(log.segments(classified).groupBy("cache_key").agg(F.max("seg").alias("_last")), "cache_key")
-        .where((F.col("seg") == F.col("_last")) & F.col("effect").isin(log.MEMBER_EFFECTS))
-        .select("cache_key", "op_id", "op_at")
-    )
+    seg.where(F.col("effect") == log.REFUSED).select("op_id", "cache_key", "op_at").write.parquet(f"{out}/refused")
+    members = log.list_positions(log.current_members(seg))
     rows = log.member_rows(members, _rows(spark, root)).select("cache_key", *ROW_COLUMNS)
-    rows.write.partitionBy("cache_key", "dt").parquet(f"{out}/data")
+    # One task per (key, day) folder, so each folder gets one file rather than one per upstream task.
+    rows.repartition("cache_key", "dt").write.partitionBy("cache_key", "dt").parquet(f"{out}/data")
     spark.catalog.refreshByPath(f"{out}/data")
     back = spark.read.parquet(f"{out}/data")
     return back.groupBy("cache_key", F.col("dt").cast("int").alias("dt"), "classifier", "key", "value").agg(
