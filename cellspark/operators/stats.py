@@ -19,10 +19,10 @@ def declared_flag(pairs: DataFrame, families: DataFrame, out: str = "declared")
 
 def family_stats(cells: DataFrame, families: DataFrame) -> DataFrame:
     """Per (table_name, family) of distinct cells: cells, rows, qualifiers, value bytes, most versions of one cell."""
-    d = cells.distinct()
-    per_coord = d.groupBy(*COORDINATE).agg(
-        F.count(F.lit(1)).alias("_v"), F.sum(F.octet_length("value")).alias("_b")
-    )
+    # Rows equal in coordinate, ts and seq are copies: dedupe on those and carry only the value length,
+    # so the shuffle moves lengths instead of values.
+    d = cells.groupBy(*COORDINATE, "ts", "seq").agg(F.max(F.octet_length("value")).alias("_len"))
+    per_coord = d.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_v"), F.sum("_len").alias("_b"))
     per_row = per_coord.groupBy("table_name", "family", "row_key").agg(
         F.sum("_v").alias("_v"), F.sum("_b").alias("_b"), F.max("_v").alias("_mv")
     )
