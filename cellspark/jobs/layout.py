@@ -216,3 +216,40 @@ def coalesce_output(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "four-files")
     write_with_files(read_table(spark, root, "cells"), out, OUTPUT_FILES)
     return spark.read.parquet(out)
+
+
+def region_midpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Per region holding cells: the row key at the middle of its cells in key order (where to cut it in two).
+
+    mid_key is the key whose run of cells covers rank n_cells / 2; cells_before counts the region's
+    cells with smaller keys. Ranks come from blocked windows per region, so a large region is not
+    ranked in one task.
+    """
+    from cellspark.operators.ordered import weighted_rank
+
+    per_key = read_table(spark, root, "cells").groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n"))
+    placed = ranges.assign_regions(per_key, read_table(spark, root, "regions"))
+    ranked = weighted_rank(placed, ["region_id"], "row_key", "n", F.substring("row_key", 1, 9))
+    totals = placed.groupBy("region_id").agg(F.sum("n").alias("n_cells"))
+    r = ranked.join(totals, "region_id")
+    # key covers the middle when 2 * before <= n_cells < 2 * (before + n)
+    mid = r.where((F.col("before") * 2 <= F.col("n_cells")) & (F.col("n_cells") < (F.col("before") + F.col("n")) * 2))
+    return mid.select(
+        "region_id", "table_name", F.col("row_key").alias("mid_key"), F.col("n_cells").cast("bigint"),
+        F.col("before").cast("bigint").alias("cells_before"),
+    )
+
+
+REGION_MIDPOINTS_SQL = """
+WITH k AS (SELECT table_name, row_key, count(*) AS n FROM cells GROUP BY ALL),
+p AS (
+  SELECT r.region_id, k.table_name, k.row_key, k.n FROM k JOIN regions r
+    ON r.table_name = k.table_name AND (r.start_key = '' OR k.row_key >= r.start_key) AND (r.end_key = '' OR k.row_key < r.end_key)
+),
+c AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY region_id ORDER BY row_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         sum(n) OVER (PARTITION BY region_id) AS n_cells FROM p
+)
+SELECT region_id, table_name, row_key AS mid_key, CAST(n_cells AS BIGINT) AS n_cells, CAST(before AS BIGINT) AS cells_before
+FROM c WHERE 2 * before <= n_cells AND n_cells < 2 * (before + n)
+"""
