@@ -76,3 +76,22 @@ def running_max_before(
     d = d.join(blocks, [*part, "_blk"])
     # greatest() skips nulls, so a missing side does not hide the other.
     return d.withColumn(out, F.greatest("_inb", "_pmax")).drop("_blk", "_inb", "_pmax")
+
+
+def last_seen(df: DataFrame, part: list[str], order: list[str], block, value: str, out: str = "last_seen") -> DataFrame:
+    """Add `out` = the last non-null `value` at or before each row of `part` in `order`.
+
+    `block` is a Column non-decreasing in `order`. A block without any non-null value takes the
+    last one of the blocks before it.
+    """
+    d = df.withColumn("_blk", block)
+    iw = Window.partitionBy(*part, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_inb", F.last(value, ignorenulls=True).over(iw))
+    seen = F.col(value).isNotNull()
+    blocks = d.groupBy(*part, "_blk").agg(
+        F.max_by(F.col(value), F.when(seen, F.struct(*[F.col(c) for c in order]))).alias("_bl")
+    )
+    bw = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*part, "_blk", F.last("_bl", ignorenulls=True).over(bw).alias("_pl"))
+    d = d.join(blocks, [*part, "_blk"])
+    return d.withColumn(out, F.coalesce("_inb", "_pl")).drop("_blk", "_inb", "_pl")

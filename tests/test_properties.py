@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellspark.operators import stats
-from cellspark.operators.ordered import previous_row, running_max_before, weighted_rank
+from cellspark.operators.ordered import last_seen, previous_row, running_max_before, weighted_rank
 from cellspark.operators.ranges import assign_regions
 from cellspark.plans.splits import quantile_keys
 
@@ -45,6 +45,19 @@ def test_previous_row_and_running_max(spark):
         assert m == (max(earlier) if earlier else None)
 
 
+def test_last_seen_equals_plain_window(spark):
+    rnd = random.Random(5)
+    # whole blocks without a value (keys 2023...) must take the last value of earlier blocks
+    rows = [("t", k, None if k.startswith("2023") or rnd.random() < 0.7 else rnd.randint(0, 99)) for k in _keys(300)]
+    rows += [("u", "a", None), ("u", "b", 5), ("u", "c", None)]
+    df = spark.createDataFrame(rows, "p string, k string, v long")
+    got = {(r.p, r.k): r.last_seen for r in last_seen(df, ["p"], ["k"], F.substring("k", 1, 4), "v").collect()}
+    w = Window.partitionBy("p").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.p, r.k): r.x for r in df.select("p", "k", F.last("v", ignorenulls=True).over(w).alias("x")).collect()}
+    assert got == want
+    assert got[("u", "c")] == 5 and got[("u", "a")] is None
+
+
 def test_assign_regions_brute_force(spark):
     bounds = ["", "202303", "202303500", "202303500x", "202306", "202311250", "2024"]
     regions = [("t", i, s, e) for i, (s, e) in enumerate(zip(bounds, bounds[1:] + [""]))]
