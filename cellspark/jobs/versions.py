@@ -152,15 +152,15 @@ FROM c GROUP BY ALL
 
 def major_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Keep the versions each family retains (undeclared, expired and repeated cells dropped); write per family."""
-    marked = compaction.retained_versions(
-        read_table(spark, root, "cells"), read_table(spark, root, "families"), AS_OF_MS
-    ).persist()
-    kept = marked.where(F.col("drop_reason").isNull()).select(*COORDINATE, "ts", "seq", "value")
+    families = read_table(spark, root, "families")
+    classified = compaction.classify_cells(read_table(spark, root, "cells"), families, AS_OF_MS).persist()
+    kept = compaction.retained_versions(classified, compaction.largest_max_versions(families))
     out = fresh_dir(spark, "major-compaction")
-    export_cells(kept, f"{out}/cells", by=["table_name", "family"])
-    compaction.drop_report(marked).write.parquet(f"{out}/report")
-    marked.unpersist()
-    return spark.read.parquet(f"{out}/cells").select(*COORDINATE, "ts", "seq", "value")
+    export_cells(kept.select(*COORDINATE, "ts", "seq", "value"), f"{out}/cells", by=["table_name", "family"])
+    written = spark.read.parquet(f"{out}/cells")
+    compaction.drop_report(classified, written).write.parquet(f"{out}/report")
+    classified.unpersist()
+    return written.select(*COORDINATE, "ts", "seq", "value")
 
 
 MAJOR_COMPACTION_SQL = """

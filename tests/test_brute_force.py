@@ -317,3 +317,35 @@ def test_truncate(spark, sf001):
     got = sorted((r.preserve, r.start_key, r.end_key, r.n_cells) for r in tables.truncate_table(spark, sf001).collect())
     want = sorted([(True, s, e, 0) for s, e in zip(reg.start_key, reg.end_key)] + [(False, "", "", 0)])
     assert got == want
+
+
+def test_major_compaction_drop_report(spark, odd):
+    from cellspark.plans import compaction
+    from cellspark.tables import read_table
+
+    as_of = 1735689600000
+    fam_sdf = read_table(spark, odd, "families")
+    classified = compaction.classify_cells(read_table(spark, odd, "cells"), fam_sdf, as_of)
+    kept = compaction.retained_versions(classified, compaction.largest_max_versions(fam_sdf))
+    got = {(r.table_name, r.family, r.reason): r.n for r in compaction.drop_report(classified, kept).collect()}
+
+    c = _t(odd, "cells")
+    c["value"] = c.value.map(_fix)
+    fam = _t(odd, "families").drop_duplicates(["table_name", "family"])
+    copies = c.groupby(list(c.columns), dropna=False).size().rename("copies").reset_index()
+    d = copies.merge(fam, on=["table_name", "family"], how="left")
+    expired = d.ttl_seconds.notna() & (d.ts < as_of - d.ttl_seconds.fillna(0) * 1000)
+    d["cls"] = np.where(d.max_versions.isna(), "undeclared", np.where(expired, "expired", "live"))
+    live = d[d.cls == "live"].sort_values(["ts", "seq"], ascending=False)
+    live = live.assign(vn=live.groupby(["table_name", "row_key", "family", "qualifier"]).cumcount() + 1)
+    live["kept"] = live.vn <= live.max_versions
+    want = {}
+    for (t, f, cls), n in d[d.cls != "live"].groupby(["table_name", "family", "cls"]).size().items():
+        want[(t, f, cls)] = n
+    for (t, f), g in live.groupby(["table_name", "family"]):
+        for reason, n in (("kept", int(g.kept.sum())), ("over_versions", int((~g.kept).sum()))):
+            if n:
+                want[(t, f, reason)] = n
+    for (t, f), n in (d[d.copies > 1].copies - 1).groupby([d.table_name, d.family]).sum().items():
+        want[(t, f, "repeated")] = n
+    assert got == want
