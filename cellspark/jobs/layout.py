@@ -18,6 +18,8 @@ HISTOGRAM_CHUNK_BYTES = 1_000_000
 SPLIT_PARTS = 16
 ROUND_ROBIN_GROUPS = 7
 OUTPUT_FILES = 4
+# Explicit cut keys: the first month of every quarter of 2023 and 2024, and 2025.
+QUARTER_CUTS = ["202304", "202307", "202310", "202401", "202404", "202407", "202410", "202501"]
 
 
 def range_intersect(spark: SparkSession, root: str) -> DataFrame:
@@ -253,3 +255,39 @@ c AS (
 SELECT region_id, table_name, row_key AS mid_key, CAST(n_cells AS BIGINT) AS n_cells, CAST(before AS BIGINT) AS cells_before
 FROM c WHERE 2 * before <= n_cells AND n_cells < 2 * (before + n)
 """
+
+
+def bucket_by_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and cells of every table in each range cut at explicit keys (quarter starts); empty ranges kept.
+
+    Per-key counts come from a partial aggregation, the range number from one expression over the
+    cut list, and the few (table, range) sums are joined onto every table's list of ranges.
+    """
+    per_key = read_table(spark, root, "cells").groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n"))
+    sums = per_key.groupBy("table_name", ranges.range_number("row_key", QUARTER_CUTS).alias("range_no")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("n").alias("n_cells")
+    )
+    every = per_key.select("table_name").distinct().select(
+        "table_name", F.explode(ranges.cut_ranges(QUARTER_CUTS)).alias("_r")
+    ).select("table_name", "_r.*")
+    return every.join(sums, ["table_name", "range_no"], "left").select(
+        "table_name", F.col("range_no").cast("int"), "start_key", "end_key",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
+    )
+
+
+_QUARTER_COUNT = " + ".join(f"CAST(row_key >= '{c}' AS INT)" for c in QUARTER_CUTS)
+_QUARTER_BOUNDS = ["", *QUARTER_CUTS]
+_QUARTER_ROWS = ", ".join(
+    f"({i}, '{s}', '{e}')" for i, (s, e) in enumerate(zip(_QUARTER_BOUNDS, [*QUARTER_CUTS, ""]))
+)
+BUCKET_BY_BOUNDARIES_SQL = f"""
+WITH k AS (SELECT table_name, row_key, count(*) AS n FROM cells GROUP BY ALL),
+s AS (SELECT table_name, CAST({_QUARTER_COUNT} AS INT) AS range_no,
+             count(*) AS n_rows, sum(n) AS n_cells FROM k GROUP BY ALL),
+r AS (SELECT * FROM (VALUES {_QUARTER_ROWS}) v(range_no, start_key, end_key))
+SELECT t.table_name, CAST(r.range_no AS INT) AS range_no, r.start_key, r.end_key,
+       CAST(coalesce(s.n_rows, 0) AS BIGINT) AS n_rows, CAST(coalesce(s.n_cells, 0) AS BIGINT) AS n_cells
+FROM (SELECT DISTINCT table_name FROM k) t CROSS JOIN r LEFT JOIN s ON s.table_name = t.table_name AND s.range_no = r.range_no
+"""

@@ -182,3 +182,16 @@ def test_output_file_count(spark, sf001):
     back = spark.read.parquet(out)
     assert back.select(F.input_file_name()).distinct().count() == 3
     assert back.count() == cells.count()
+
+
+def test_explicit_cuts_make_equal_ranges_and_one_empty(spark):
+    from cellspark.operators.ranges import cut_ranges, range_number
+
+    # 100,000 zero-padded keys cut every 5,000: 20 ranges of 5,000 keys, then one empty range
+    cuts = [f"{(i + 1) * 5000:08d}" for i in range(20)]
+    keys = spark.range(100_000).select(F.format_string("%08d", "id").alias("row_key"))
+    counts = {r.range_no: r["count"] for r in keys.groupBy(range_number("row_key", cuts).alias("range_no")).count().collect()}
+    assert counts == {i: 5000 for i in range(20)}
+    listed = spark.range(1).select(F.explode(cut_ranges(cuts)).alias("r")).select("r.*").collect()
+    assert len(listed) == 21 and listed[0].start_key == "" and listed[-1].end_key == ""
+    assert [r.start_key for r in listed[1:]] == cuts
