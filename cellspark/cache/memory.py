@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellspark.cache import modes
 from cellspark.operators.union import union_all
+from cellspark.sinks.export import by_folder
 from cellspark.work import delete_owned, fresh_dir
 
 
@@ -70,7 +71,7 @@ class MemoryCache:
         members with their row count `n` (0 for a dataset without rows).
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(key_col, pos_col).parquet(path)
+        by_folder(rows, [key_col, pos_col]).write.partitionBy(key_col, pos_col).parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
         counts = stored.groupBy(key_col, pos_col).count().withColumnRenamed("count", "n")
         listed = members.join(counts, [key_col, pos_col], "left").fillna(0, subset=["n"])

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cellspark.cache import modes
 from cellspark.operators.union import union_all
+from cellspark.sinks.export import by_folder
 from cellspark.work import delete_owned, fresh_dir
 
 
@@ -33,9 +34,10 @@ class ParquetCache:
         return f"{self.root}/{quote(key, safe='')}"
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        w = df.write.mode(mode)
         if self.partition_key:
-            w = w.partitionBy(self.partition_key)
+            w = by_folder(df, [self.partition_key]).write.mode(mode).partitionBy(self.partition_key)
+        else:
+            w = df.write.mode(mode)
         w.parquet(path)
         self.spark.catalog.refreshByPath(path)
 

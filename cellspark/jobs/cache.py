@@ -10,6 +10,7 @@ from cellspark.cache.builder import build_cache
 from cellspark.cache.memory import MemoryCache
 from cellspark.cache.parquet import ParquetCache, pruned_read
 from cellspark.operators.union import union_all
+from cellspark.sinks.export import by_folder
 from cellspark.tables import read_table
 from cellspark.work import fresh_dir
 
@@ -85,7 +86,7 @@ def drop_cached_dataset(spark: SparkSession, root: str) -> DataFrame:
     members = log.final_members(ops)
     rows = log.member_rows(members, _rows(spark, root))
     out = fresh_dir(spark, "keyed-datasets")
-    rows.write.partitionBy("cache_key").parquet(out)
+    by_folder(rows, ["cache_key"]).write.partitionBy("cache_key").parquet(out)
     stored = spark.read.parquet(out).groupBy("cache_key").agg(F.count(F.lit(1)).alias("_n"))
     present = members.select("cache_key").distinct().withColumn("exists", F.lit(True))
     keys = _ops(spark, root).select("cache_key").distinct()
@@ -107,8 +108,7 @@ def cache_log_replay(spark: SparkSession, root: str) -> DataFrame:
     seg.where(F.col("effect") == log.REFUSED).select("op_id", "cache_key", "op_at").write.parquet(f"{out}/refused")
     members = log.list_positions(log.current_members(seg))
     rows = log.member_rows(members, _rows(spark, root)).select("cache_key", *ROW_COLUMNS)
-    # One task per (key, day) folder, so each folder gets one file rather than one per upstream task.
-    rows.repartition("cache_key", "dt").write.partitionBy("cache_key", "dt").parquet(f"{out}/data")
+    by_folder(rows, ["cache_key", "dt"]).write.partitionBy("cache_key", "dt").parquet(f"{out}/data")
     spark.catalog.refreshByPath(f"{out}/data")
     back = spark.read.parquet(f"{out}/data")
     return back.groupBy("cache_key", F.col("dt").cast("int").alias("dt"), "classifier", "key", "value").agg(
@@ -146,7 +146,7 @@ def checkpointed_union(spark: SparkSession, root: str) -> DataFrame:
     ops = _snapshot_ops(spark, root, "append")
     rows = _rows_of(ops, _rows(spark, root))
     folder = fresh_dir(spark, "checkpointed")
-    rows.write.partitionBy("op_id").parquet(folder)
+    by_folder(rows, ["op_id"]).write.partitionBy("op_id").parquet(folder)
     datasets = spark.read.schema(rows.schema).parquet(folder)
     return datasets.groupBy(F.col("dt").cast("int").alias("dt")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 

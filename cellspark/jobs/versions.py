@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellspark.operators import convert, versions
 from cellspark.plans import compaction
-from cellspark.sinks.export import export_cells
+from cellspark.sinks.export import by_folder, export_cells
 from cellspark.tables import COORDINATE, read_table
 from cellspark.work import fresh_dir
 
@@ -130,7 +130,7 @@ def ttl_expire(spark: SparkSession, root: str) -> DataFrame:
     """Per table and family: cells expired by the family ttl as of 2025-01-01 and cells kept; kept cells written."""
     marked = versions.expiry_mark(read_table(spark, root, "cells"), read_table(spark, root, "families"), AS_OF_MS)
     out = fresh_dir(spark, "ttl-kept")
-    marked.where(~F.col("expired")).drop("expired").write.partitionBy("table_name").parquet(out)
+    by_folder(marked.where(~F.col("expired")).drop("expired"), ["table_name"]).write.partitionBy("table_name").parquet(out)
     return marked.groupBy("table_name", "family").agg(
         F.count_if("expired").cast("bigint").alias("n_expired"),
         F.count_if(~F.col("expired")).cast("bigint").alias("n_kept"),

@@ -44,6 +44,15 @@ def read_export(spark: SparkSession, folder: str, table_name: str | None = None)
     return df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields])
 
 
+def by_folder(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows laid out for a write partitioned by `cols`.
+
+    A rebalance on the partition columns lets AQE put each small folder in one task (one file) and
+    split a folder holding a large share of the rows over several tasks.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_with_files(df: DataFrame, out: str, n_files: int, shuffle: bool = True) -> str:
     """Write `df` as exactly `n_files` output tasks without changing its rows.
 
