@@ -15,6 +15,7 @@ from cellspark.work import fresh_dir
 TARGET = packing.DEFAULT_TARGET
 SCAN_RANGE = ("202303500", "202311250")
 HISTOGRAM_CHUNK_BYTES = 1_000_000
+HOT_PIECES = 32
 SPLIT_PARTS = 16
 ROUND_ROBIN_GROUPS = 7
 OUTPUT_FILES = 4
@@ -291,3 +292,36 @@ SELECT t.table_name, CAST(r.range_no AS INT) AS range_no, r.start_key, r.end_key
        CAST(coalesce(s.n_rows, 0) AS BIGINT) AS n_rows, CAST(coalesce(s.n_cells, 0) AS BIGINT) AS n_cells
 FROM (SELECT DISTINCT table_name FROM k) t CROSS JOIN r LEFT JOIN s ON s.table_name = t.table_name AND s.range_no = r.range_no
 """
+
+
+def region_hotspot_split(spark: SparkSession, root: str) -> DataFrame:
+    """Cut keys inside regions so pieces hold about 1/32 of their table's value bytes, a hot row isolated.
+
+    A key is cut 'balance' when it opens a new piece, 'hot_row' when its own bytes fill a piece,
+    'after_hot_row' when it follows such a row; a region smaller than one piece gets no cuts.
+    """
+    return splits.hot_region_cuts(read_table(spark, root, "cells"), read_table(spark, root, "regions"), HOT_PIECES)
+
+
+REGION_HOTSPOT_SPLIT_SQL = """
+WITH k AS (SELECT table_name, row_key, CAST(sum(octet_length(value)) AS BIGINT) AS b FROM cells GROUP BY ALL),
+t AS (SELECT table_name, CAST((sum(b) + 31) // 32 AS BIGINT) AS piece_bytes FROM k GROUP BY ALL),
+p AS (
+  SELECT r.region_id, k.table_name, k.row_key, k.b FROM k JOIN regions r
+    ON r.table_name = k.table_name AND (r.start_key = '' OR k.row_key >= r.start_key) AND (r.end_key = '' OR k.row_key < r.end_key)
+),
+c AS (
+  SELECT p.*, t.piece_bytes,
+         CAST(coalesce(sum(b) OVER (PARTITION BY region_id ORDER BY row_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS bytes_before,
+         lag(b) OVER (PARTITION BY region_id ORDER BY row_key) AS prev_b
+  FROM p JOIN t USING (table_name) WHERE t.piece_bytes > 0
+),
+cand AS (
+  SELECT region_id, min(row_key) AS row_key, 2 AS prio FROM c WHERE bytes_before // piece_bytes > 0 GROUP BY region_id, bytes_before // piece_bytes
+  UNION ALL SELECT region_id, row_key, 0 FROM c WHERE b >= piece_bytes AND bytes_before > 0
+  UNION ALL SELECT region_id, row_key, 1 FROM c WHERE prev_b >= piece_bytes
+)
+SELECT region_id, c.table_name, row_key AS cut_key, c.piece_bytes, c.bytes_before,
+       CASE min(prio) WHEN 0 THEN 'hot_row' WHEN 1 THEN 'after_hot_row' ELSE 'balance' END AS reason
+FROM cand JOIN c USING (region_id, row_key) GROUP BY region_id, c.table_name, row_key, c.piece_bytes, c.bytes_before
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellspark.functions import keys
-from cellspark.operators.ordered import weighted_rank
+from cellspark.operators.ordered import previous_row, weighted_rank
+from cellspark.operators.ranges import assign_regions
 from cellspark.plans.packing import DEFAULT_TARGET
 
 
@@ -128,3 +129,48 @@ def quantile_keys(cells: DataFrame, parts: int) -> DataFrame:
     r = r.withColumn("_lo", F.greatest(i_lo, F.lit(1))).withColumn("_hi", F.least(i_hi, F.lit(parts - 1)))
     r = r.where(F.col("_lo") <= F.col("_hi"))
     return r.select("table_name", F.explode(F.sequence("_lo", "_hi")).alias("i"), F.col("row_key").alias("split_key"))
+
+
+# Cut reasons of hot_region_cuts, in priority order when one key has several.
+CUT_REASONS = ["hot_row", "after_hot_row", "balance"]
+
+
+def hot_region_cuts(cells: DataFrame, regions: DataFrame, parts: int) -> DataFrame:
+    """Cut keys inside regions from measured value bytes, isolating rows too large for one piece.
+
+    The piece size of a table is its value bytes divided by `parts`, rounded up. Per region, keys
+    in order carry `bytes_before` (value bytes of the region's smaller keys). A key is a cut when
+    it is the first key of a new piece (bytes_before div piece grows), when it is a hot row (its
+    own bytes fill a piece, and it is not the region's first key), or when it directly follows a
+    hot row, so a hot row ends up alone between two cuts. Ranks and the previous key come from
+    blocked windows (blocks = first nine key characters).
+    Columns: region_id, table_name, cut_key, piece_bytes, bytes_before, reason.
+    """
+    per_key = cells.groupBy("table_name", "row_key").agg(F.sum(F.octet_length("value")).cast("bigint").alias("b"))
+    piece = per_key.groupBy("table_name").agg(
+        F.expr(f"cast((sum(b) + {parts - 1}) div {parts} as bigint)").alias("piece_bytes")
+    )
+    placed = assign_regions(per_key, regions)
+    block = F.substring("row_key", 1, 9)
+    ranked = weighted_rank(placed, ["region_id"], "row_key", "b", block, out="bytes_before")
+    ranked = previous_row(ranked, ["region_id"], ["row_key"], block, ["b"])
+    ranked = ranked.join(F.broadcast(piece), "table_name").where(F.col("piece_bytes") > 0)
+    piece_no = F.expr("bytes_before div piece_bytes")
+    keep = ["row_key", "table_name", "piece_bytes", "bytes_before"]
+    balance = ranked.where(piece_no > 0).groupBy("region_id", piece_no.alias("_p")).agg(
+        F.min(F.struct(*keep)).alias("_k")
+    ).select("region_id", "_k.*", F.lit(2).alias("_prio"))
+    hot = ranked.where((F.col("b") >= F.col("piece_bytes")) & (F.col("bytes_before") > 0)).select(
+        "region_id", *keep, F.lit(0).alias("_prio")
+    )
+    after = ranked.where(F.col("prev_b") >= F.col("piece_bytes")).select("region_id", *keep, F.lit(1).alias("_prio"))
+    cand = balance.unionByName(hot).unionByName(after)
+    best = cand.groupBy("region_id", "row_key").agg(
+        F.min(F.struct("_prio", "table_name", "piece_bytes", "bytes_before")).alias("_c")
+    )
+    reason = F.element_at(F.array(*[F.lit(r) for r in CUT_REASONS]), F.col("_c._prio") + 1)
+    return best.select(
+        "region_id", F.col("_c.table_name").alias("table_name"), F.col("row_key").alias("cut_key"),
+        F.col("_c.piece_bytes").alias("piece_bytes"), F.col("_c.bytes_before").alias("bytes_before"),
+        reason.alias("reason"),
+    )

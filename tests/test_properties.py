@@ -98,3 +98,41 @@ def test_quantile_keys_rank_window(spark):
         lo = sum(1 for x in ordered if x < key)
         hi = lo + sum(1 for x in ordered if x == key)
         assert lo <= n * i / 16 < hi
+
+
+def test_hot_region_cuts_brute_force(spark):
+    from cellspark.plans.splits import hot_region_cuts
+
+    rnd = random.Random(6)
+    keys = _keys(300)
+    sizes = {k: rnd.randint(0, 40) for k in keys}
+    sizes[keys[100]] = 5000  # a hot row in the middle of a region
+    sizes[keys[0]] = 3000  # a hot row that opens the first region
+    cells = [("t", k, bytes(sizes[k])) for k in keys]
+    bounds = ["", "202304", "202309500"]
+    regions = [("t", i, s, e) for i, (s, e) in enumerate(zip(bounds, bounds[1:] + [""]))]
+    cdf = spark.createDataFrame(cells, "table_name string, row_key string, value binary")
+    rdf = spark.createDataFrame(regions, "table_name string, region_id long, start_key string, end_key string")
+    got = {(r.region_id, r.cut_key): (r.bytes_before, r.reason) for r in hot_region_cuts(cdf, rdf, 8).collect()}
+
+    piece = -(-sum(sizes.values()) // 8)
+    want = {}
+    for rid, s, e in [(i, s, e) for _, i, s, e in regions]:
+        ks = sorted(k for k in keys if (s == "" or k >= s) and (e == "" or k < e))
+        before, seen_pieces, prev = 0, set(), None
+        for k in ks:
+            reasons = []
+            if sizes[k] >= piece and before > 0:
+                reasons.append("hot_row")
+            if prev is not None and sizes[prev] >= piece:
+                reasons.append("after_hot_row")
+            p = before // piece
+            if p > 0 and p not in seen_pieces:
+                reasons.append("balance")
+            seen_pieces.add(p)
+            if reasons:
+                want[(rid, k)] = (before, reasons[0])
+            before += sizes[k]
+            prev = k
+    assert got == want
+    assert [reason for (_, k), (_, reason) in got.items() if k == keys[100]] == ["hot_row"]
