@@ -228,13 +228,14 @@ def region_midpoints(spark: SparkSession, root: str) -> DataFrame:
     cells with smaller keys. Ranks come from blocked windows per region, so a large region is not
     ranked in one task.
     """
+    from cellspark.operators.joins import join_same_keys
     from cellspark.operators.ordered import weighted_rank
 
     per_key = read_table(spark, root, "cells").groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n"))
     placed = ranges.assign_regions(per_key, read_table(spark, root, "regions"))
     ranked = weighted_rank(placed, ["region_id"], "row_key", "n", F.substring("row_key", 1, 9))
     totals = placed.groupBy("region_id").agg(F.sum("n").alias("n_cells"))
-    r = ranked.join(totals, "region_id")
+    r = join_same_keys(ranked, totals, ["region_id"])
     # key covers the middle when 2 * before <= n_cells < 2 * (before + n)
     mid = r.where((F.col("before") * 2 <= F.col("n_cells")) & (F.col("n_cells") < (F.col("before") + F.col("n")) * 2))
     return mid.select(

@@ -19,3 +19,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_same_keys(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal `on` columns (null-safe), keeping one copy of them.
+
+    With a null-safe condition the optimizer adds no not-null filter to one branch only, so when
+    `right` is an aggregate of `left`'s own input both branches keep the same plan and Spark
+    shares their scan and shuffle instead of computing them twice.
+    """
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])

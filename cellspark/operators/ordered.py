@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellspark.operators.joins import join_same_keys
+
+
+def _join_blocks(d: DataFrame, blocks: DataFrame, part: list[str]) -> DataFrame:
+    """Join per-block summaries back onto the rows, sharing the rows' plan (see join_same_keys)."""
+    return join_same_keys(d, blocks, [*part, "_blk"])
+
 
 def weighted_rank(
     df: DataFrame, part: list[str], key: str, weight: str, block, out: str = "before"
@@ -28,7 +35,7 @@ def weighted_rank(
     iw = Window.partitionBy(*part, "_blk").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_inb", F.coalesce(F.sum(weight).over(iw), F.lit(0)))
     return (
-        d.join(blocks, [*part, "_blk"])
+        _join_blocks(d, blocks, part)
         .withColumn(out, (F.col("_boff") + F.col("_inb")).cast("bigint"))
         .drop("_blk", "_boff", "_inb")
     )
@@ -51,7 +58,7 @@ def previous_row(
     )
     bw = Window.partitionBy(*part).orderBy("_blk")
     last = last.select(*part, "_blk", F.lag("_last").over(bw).alias("_pblk"))
-    d = d.join(last, [*part, "_blk"])
+    d = _join_blocks(d, last, part)
     for c in carry:
         d = d.withColumn(
             f"{prefix}{c}", F.when(F.col("_first"), F.col("_pblk").getField(c)).otherwise(F.col(f"_lag_{c}"))
@@ -73,7 +80,7 @@ def running_max_before(
     blocks = d.groupBy(*part, "_blk").agg(F.max(value).alias("_bmax"))
     bw = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*part, "_blk", F.max("_bmax").over(bw).alias("_pmax"))
-    d = d.join(blocks, [*part, "_blk"])
+    d = _join_blocks(d, blocks, part)
     # greatest() skips nulls, so a missing side does not hide the other.
     return d.withColumn(out, F.greatest("_inb", "_pmax")).drop("_blk", "_inb", "_pmax")
 
@@ -93,5 +100,5 @@ def last_seen(df: DataFrame, part: list[str], order: list[str], block, value: st
     )
     bw = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*part, "_blk", F.last("_bl", ignorenulls=True).over(bw).alias("_pl"))
-    d = d.join(blocks, [*part, "_blk"])
+    d = _join_blocks(d, blocks, part)
     return d.withColumn(out, F.coalesce("_inb", "_pl")).drop("_blk", "_inb", "_pl")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellspark.functions import keys
+from cellspark.operators.joins import join_same_keys
 from cellspark.operators.ordered import previous_row, weighted_rank
 from cellspark.operators.ranges import assign_regions
 from cellspark.plans.packing import DEFAULT_TARGET
@@ -120,8 +121,8 @@ def quantile_keys(cells: DataFrame, parts: int) -> DataFrame:
     """
     per_key = cells.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n"))
     ranked = weighted_rank(per_key, ["table_name"], "row_key", "n", F.substring("row_key", 1, 9))
-    totals = cells.groupBy("table_name").agg(F.count(F.lit(1)).alias("_total"))
-    r = ranked.join(totals, "table_name")
+    totals = per_key.groupBy("table_name").agg(F.sum("n").alias("_total"))
+    r = join_same_keys(ranked, totals, ["table_name"])
     # key spans target i when before <= N*i/parts < before + n, i.e. parts*before <= N*i < parts*(before+n)
     # ceil(a / b) for non-negative integers is (a + b - 1) div b; all in exact integer arithmetic
     i_lo = F.expr(f"cast((before * {parts} + _total - 1) div _total as int)")
@@ -154,23 +155,17 @@ def hot_region_cuts(cells: DataFrame, regions: DataFrame, parts: int) -> DataFra
     block = F.substring("row_key", 1, 9)
     ranked = weighted_rank(placed, ["region_id"], "row_key", "b", block, out="bytes_before")
     ranked = previous_row(ranked, ["region_id"], ["row_key"], block, ["b"])
-    ranked = ranked.join(F.broadcast(piece), "table_name").where(F.col("piece_bytes") > 0)
+    ranked = join_same_keys(ranked, piece, ["table_name"]).where(F.col("piece_bytes") > 0)
+    size, before, prev = F.col("piece_bytes"), F.col("bytes_before"), F.col("prev_b")
     piece_no = F.expr("bytes_before div piece_bytes")
-    keep = ["row_key", "table_name", "piece_bytes", "bytes_before"]
-    balance = ranked.where(piece_no > 0).groupBy("region_id", piece_no.alias("_p")).agg(
-        F.min(F.struct(*keep)).alias("_k")
-    ).select("region_id", "_k.*", F.lit(2).alias("_prio"))
-    hot = ranked.where((F.col("b") >= F.col("piece_bytes")) & (F.col("bytes_before") > 0)).select(
-        "region_id", *keep, F.lit(0).alias("_prio")
+    # keys are in order, so a key opens a piece when the previous key started in an earlier one
+    opens_piece = (piece_no > 0) & (F.expr("(bytes_before - prev_b) div piece_bytes") < piece_no)
+    prio = (
+        F.when((F.col("b") >= size) & (before > 0), F.lit(0))
+        .when(prev >= size, F.lit(1))
+        .when(opens_piece, F.lit(2))
     )
-    after = ranked.where(F.col("prev_b") >= F.col("piece_bytes")).select("region_id", *keep, F.lit(1).alias("_prio"))
-    cand = balance.unionByName(hot).unionByName(after)
-    best = cand.groupBy("region_id", "row_key").agg(
-        F.min(F.struct("_prio", "table_name", "piece_bytes", "bytes_before")).alias("_c")
-    )
-    reason = F.element_at(F.array(*[F.lit(r) for r in CUT_REASONS]), F.col("_c._prio") + 1)
-    return best.select(
-        "region_id", F.col("_c.table_name").alias("table_name"), F.col("row_key").alias("cut_key"),
-        F.col("_c.piece_bytes").alias("piece_bytes"), F.col("_c.bytes_before").alias("bytes_before"),
-        reason.alias("reason"),
+    reason = F.element_at(F.array(*[F.lit(r) for r in CUT_REASONS]), prio + 1)
+    return ranked.where(prio.isNotNull()).select(
+        "region_id", "table_name", F.col("row_key").alias("cut_key"), "piece_bytes", "bytes_before", reason.alias("reason")
     )
