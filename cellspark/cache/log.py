@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellspark.operators.joins import join_same_keys
 from cellspark.operators.ordered import previous_row, weighted_rank
 
 ADD, REPLACE, REFUSED, SKIP, DROP, DROP_ABSENT, UNKNOWN = (
@@ -68,7 +69,9 @@ def segments(classified: DataFrame) -> DataFrame:
 def current_members(segmented: DataFrame) -> DataFrame:
     """Add/replace ops of each key's last segment: the datasets the key holds at the end."""
     last = segmented.groupBy("cache_key").agg(F.max("seg").alias("_last"))
-    m = segmented.join(last, "cache_key").where((F.col("seg") == F.col("_last")) & F.col("effect").isin(MEMBER_EFFECTS))
+    m = join_same_keys(segmented, last, ["cache_key"]).where(
+        (F.col("seg") == F.col("_last")) & F.col("effect").isin(MEMBER_EFFECTS)
+    )
     return m.select("cache_key", "op_id", "op_at")
 
 
@@ -91,7 +94,7 @@ def released_by_drops(ops: DataFrame) -> DataFrame:
         s.where(F.col("effect").isin(MEMBER_EFFECTS)).groupBy("cache_key", "seg").agg(F.count(F.lit(1)).alias("_n"))
     )
     drops = s.where(F.col("mode") == "drop").select("op_id", "cache_key", F.col("resets_before").alias("seg"))
-    j = drops.join(sizes, ["cache_key", "seg"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    j = join_same_keys(drops, sizes, ["cache_key", "seg"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     return j.select("op_id", "cache_key", (F.col("_n") == 0).alias("failed"), F.col("_n").cast("int").alias("n_released"))
 
 
