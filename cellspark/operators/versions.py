@@ -40,7 +40,8 @@ def newest_n(cells: DataFrame, n: int, coord: list[str] | None = None) -> DataFr
 def candidates(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """Stored cells and later puts as one table of candidates with a common priority.
 
-    Each mutation_id counts once. Priority struct: (ts, is_mutation, mutation_id, seq).
+    Each mutation_id counts once: copies of a mutation are equal rows, so they tie as one candidate
+    and need no separate de-duplication shuffle. Priority struct: (ts, is_mutation, mutation_id, seq).
     """
     snap = cells.select(
         *COORDINATE,
@@ -50,7 +51,7 @@ def candidates(cells: DataFrame, mutations: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("mutation_id"),
         "seq",
     )
-    muts = mutations.dropDuplicates(["mutation_id"]).select(
+    muts = mutations.select(
         *COORDINATE,
         "ts",
         "value",
