@@ -154,13 +154,14 @@ def major_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Keep the versions each family retains (undeclared, expired and repeated cells dropped); write per family."""
     families = read_table(spark, root, "families")
     classified = compaction.classify_cells(read_table(spark, root, "cells"), families, AS_OF_MS).persist()
-    kept = compaction.retained_versions(classified, compaction.largest_max_versions(families))
+    # kept cells feed both the range sampling and the write of the sorted export: rank them once
+    kept = compaction.retained_versions(classified, compaction.largest_max_versions(families)).persist()
     out = fresh_dir(spark, "major-compaction")
     export_cells(kept.select(*COORDINATE, "ts", "seq", "value"), f"{out}/cells", by=["table_name", "family"])
-    written = spark.read.parquet(f"{out}/cells")
-    compaction.drop_report(classified, written).write.parquet(f"{out}/report")
+    compaction.drop_report(classified, kept).write.parquet(f"{out}/report")
+    kept.unpersist()
     classified.unpersist()
-    return written.select(*COORDINATE, "ts", "seq", "value")
+    return spark.read.parquet(f"{out}/cells").select(*COORDINATE, "ts", "seq", "value")
 
 
 MAJOR_COMPACTION_SQL = """
