@@ -29,12 +29,18 @@ def newest_n(cells: DataFrame, n: int, coord: list[str] | None = None) -> DataFr
 
     dense_rank makes copies of one version share a number; the rank filter lets Spark insert a
     partial per-group limit before the shuffle, so each task ships at most `n` versions per
-    coordinate however hot it is.
+    coordinate however hot it is. The first copy of a version is the row whose row number equals
+    its rank, so copies are dropped inside the same window without another sort.
     """
     coord = coord or COORDINATE
     w = Window.partitionBy(*coord).orderBy(F.col("ts").desc(), F.col("seq").desc())
-    ranked = cells.withColumn("version_no", F.dense_rank().over(w)).where(F.col("version_no") <= n)
-    return ranked.dropDuplicates([*coord, "version_no"]).withColumn("version_no", F.col("version_no").cast("int"))
+    ranked = (
+        cells.withColumn("version_no", F.dense_rank().over(w))
+        .withColumn("_rk", F.rank().over(w))
+        .withColumn("_rn", F.row_number().over(w))
+        .where((F.col("version_no") <= n) & (F.col("_rn") == F.col("_rk")))
+    )
+    return ranked.drop("_rk", "_rn").withColumn("version_no", F.col("version_no").cast("int"))
 
 
 def candidates(cells: DataFrame, mutations: DataFrame) -> DataFrame:
