@@ -195,3 +195,16 @@ def test_explicit_cuts_make_equal_ranges_and_one_empty(spark):
     listed = spark.range(1).select(F.explode(cut_ranges(cuts)).alias("r")).select("r.*").collect()
     assert len(listed) == 21 and listed[0].start_key == "" and listed[-1].end_key == ""
     assert [r.start_key for r in listed[1:]] == cuts
+
+
+def test_partitioned_cache_write_gives_one_file_per_small_folder(spark):
+    import glob
+    import os
+
+    df = spark.range(0, 3000, 1, 8).select((F.col("id") % 3).cast("int").alias("dt"), F.col("id").alias("v"))
+    cache = ParquetCache(spark, partition_key="dt")
+    cache.overwrite("k", [df])
+    assert cache.get("k").count() == 3000
+    folders = glob.glob(os.path.join(cache.key_path("k").replace("file:", ""), "*", "dt=*"))
+    assert len(folders) == 3
+    assert all(len(glob.glob(os.path.join(f, "*.parquet"))) == 1 for f in folders)
