@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellspark.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from cellspark.tables import COORDINATE
 
 
@@ -24,6 +25,21 @@ def latest(cells: DataFrame, coord: list[str] | None = None, payload: list[str]
     return agg.select(*coord, *[F.col("_w").getField(c).alias(c) for c in payload])
 
 
+def latest_of_rows(cells: DataFrame, rows: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Newest version of every cell of the requested rows (`rows`: table_name, row_key; repeats allowed).
+
+    Few requested rows are broadcast and filter the cells map-side before versions are resolved
+    (partial aggregation collapses a hot row's versions inside each task). Many requested rows are
+    joined after resolving versions, so the join shuffles one row per cell coordinate instead of
+    every version of a hot row into one task.
+    """
+    keys = ["table_name", "row_key"]
+    wanted = rows.select(*keys).distinct().persist()
+    if fits_broadcast(wanted, max_broadcast_rows):
+        return latest(cells.join(F.broadcast(wanted), keys, "left_semi"))
+    return latest(cells).join(wanted, keys, "left_semi")
+
+
 def newest_n(cells: DataFrame, n: int, coord: list[str] | None = None) -> DataFrame:
     """Keep the newest `n` distinct versions (ts, seq) of each coordinate, numbered from 1 = newest.
 

@@ -349,3 +349,15 @@ def test_major_compaction_drop_report(spark, odd):
     for (t, f), n in (d[d.copies > 1].copies - 1).groupby([d.table_name, d.family]).sum().items():
         want[(t, f, "repeated")] = n
     assert got == want
+
+
+def test_latest_of_rows_both_paths_agree(spark, odd):
+    from cellspark.operators.versions import latest_of_rows
+    from cellspark.tables import read_table
+
+    cells = read_table(spark, odd, "cells")
+    wanted = read_table(spark, odd, "mutations").select("table_name", "row_key")
+    cols = ["table_name", "row_key", "family", "qualifier", "ts", "seq", "value"]
+    small = _spark_rows(latest_of_rows(cells, wanted), cols)
+    large = _spark_rows(latest_of_rows(cells, wanted, max_broadcast_rows=0), cols)
+    assert small == large and len(small) > 0
