@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from cellspark.jobs import cache, convert, layout, records, stats, tables
 from cellspark.plans.packing import capacity, pack_sizes
