@@ -232,7 +232,7 @@ def region_midpoints(spark: SparkSession, root: str) -> DataFrame:
     from cellspark.operators.ordered import weighted_rank
 
     per_key = read_table(spark, root, "cells").groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n"))
-    placed = ranges.assign_regions(per_key, read_table(spark, root, "regions"))
+    placed = ranges.assign_regions(per_key, read_table(spark, root, "regions")).where(F.col("region_id").isNotNull())
     ranked = weighted_rank(placed, ["region_id"], "row_key", "n", F.substring("row_key", 1, 9))
     totals = placed.groupBy("region_id").agg(F.sum("n").alias("n_cells"))
     r = join_same_keys(ranked, totals, ["region_id"])

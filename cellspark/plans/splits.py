@@ -151,7 +151,7 @@ def hot_region_cuts(cells: DataFrame, regions: DataFrame, parts: int) -> DataFra
     piece = per_key.groupBy("table_name").agg(
         F.expr(f"cast((sum(b) + {parts - 1}) div {parts} as bigint)").alias("piece_bytes")
     )
-    placed = assign_regions(per_key, regions)
+    placed = assign_regions(per_key, regions).where(F.col("region_id").isNotNull())
     block = F.substring("row_key", 1, 9)
     ranked = weighted_rank(placed, ["region_id"], "row_key", "b", block, out="bytes_before")
     ranked = previous_row(ranked, ["region_id"], ["row_key"], block, ["b"])
