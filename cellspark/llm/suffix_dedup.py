@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from cellspark.llm.rounds import LAST, blob, by_part, in_buckets, joined, messages, mix, part_of, parts_of, ragged, slices, two_rounds, unpack
 
 GRAM = 16
+#: Text that is sorted at once.
+SORT_BYTES = 4 << 20
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -142,6 +144,42 @@ def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
 
 
+def covered(rows: list[tuple[int, int, dict]], length: int) -> list[tuple[int, int, dict]]:
+    """For each bucket's runs, ranges of strings that a smaller document than the bucket's last one has."""
+    if not rows:
+        return []
+    h, first, size, text = (joined(rows, k, RUNS[k]) for k in ("hash", "first", "size", "text"))
+    size = size.astype(np.int64)
+    order = np.lexsort((first, h))
+    one = order[np.concatenate([[True], h[order][1:] != h[order][:-1]])]
+    known, owner, span = h[one], first[one], size[one]
+    count = span - length + 1
+    data = text[ragged((np.cumsum(size) - size)[one], span)]
+    pointer = string_buckets(data, length)[ragged(np.cumsum(span) - span, count)]
+    least = np.full(len(data), LAST)
+    np.minimum.at(least, pointer, np.repeat(owner, count))
+    least = least[pointer]
+    # ranges of neighbouring strings of one run with the same smallest document
+    run_at = np.cumsum(count) - count
+    begin = np.zeros(len(least), bool)
+    begin[run_at] = True
+    begin[1:] |= least[1:] != least[:-1]
+    at = np.flatnonzero(begin)
+    of = np.searchsorted(run_at, at, "right") - 1
+    start, end, doc = at - run_at[of], np.concatenate([at[1:], [len(least)]]) - run_at[of], least[at]
+    place = np.searchsorted(of, np.arange(len(known) + 1))
+    out = []
+    for b, p, a in rows:
+        i = np.searchsorted(known, a["hash"])
+        n = place[i + 1] - place[i]
+        r = ragged(place[i], n)
+        use = doc[r] < np.repeat(a["last"], n)
+        r = r[use]
+        if len(r):
+            out.append((b, p, {"key": np.repeat(a["key"], n)[use], "hash": np.repeat(a["hash"], n)[use], "start": start[r].astype(np.int32), "end": end[r].astype(np.int32), "doc": doc[r]}))
+    return out
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Documents without the byte strings that a document with a smaller id holds too.
 
@@ -191,43 +229,24 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         out = []
         fields = {"whole": whole[one], "hash": h[one], "first": doc[one], "last": doc[end], "size": size[one], "start": start}
         for p, a in by_part((fields["whole"] >> np.uint64(32)).astype(np.int64), parts, fields):
-            out.append((table.column("bucket")[0].as_py(), p, {"key": a["whole"].astype(np.uint32), "hash": a["hash"], "first": a["first"], "last": a["last"], "size": a["size"].astype(np.int32), "text": text[ragged(a["start"], a["size"])]}))
+            packed = np.frombuffer(pa.compress(text[ragged(a["start"], a["size"])], "zstd", asbytes=True), np.uint8)
+            out.append((table.column("bucket")[0].as_py(), p, {"key": a["whole"].astype(np.uint32), "hash": a["hash"], "first": a["first"], "last": a["last"], "size": a["size"].astype(np.int32), "text": packed}))
         return messages(out, list(RUNS))
 
     def answer_again(table: pa.Table) -> pa.Table:
         rows = unpack(table, RUNS)
-        h, first, size, text = (joined(rows, k, RUNS[k]) for k in ("hash", "first", "size", "text"))
-        size = size.astype(np.int64)
-        order = np.lexsort((first, h))
-        new = np.concatenate([[True], h[order][1:] != h[order][:-1]])
-        one = order[new]
-        known, owner, span = h[one], first[one], size[one]
-        data = text[ragged((np.cumsum(size) - size)[one], span)]
-        del text
-        starts = ragged(np.cumsum(span) - span, span - length + 1)
-        pointer = string_buckets(data, length)[starts]
-        owners = np.repeat(owner, span - length + 1)
-        least = np.full(len(data), LAST)
-        np.minimum.at(least, pointer, owners)
-        least = least[pointer]
-        # ranges of neighbouring strings of one run with the same smallest document
-        begin = np.zeros(len(starts), bool)
-        run_at = np.cumsum(span - length + 1) - (span - length + 1)
-        begin[run_at] = True
-        begin[1:] |= least[1:] != least[:-1]
-        at = np.flatnonzero(begin)
-        of = np.searchsorted(run_at, at, "right") - 1
-        start, end, doc = at - run_at[of], np.concatenate([at[1:], [len(starts)]]) - run_at[of], least[at]
-        ptr = np.searchsorted(of, np.arange(len(known) + 1))
-        out = []
+        # equal strings have one key: runs can be sorted in batches by key
+        batches = 1 + sum(int(a["size"].sum()) for *_, a in rows) // SORT_BYTES
+        split: list[list[tuple[int, int, dict]]] = [[] for _ in range(batches)]
         for b, p, a in rows:
-            i = np.searchsorted(known, a["hash"])
-            n = ptr[i + 1] - ptr[i]
-            r = ragged(ptr[i], n)
-            use = doc[r] < np.repeat(a["last"], n)
-            r = r[use]
-            if len(r):
-                out.append((b, p, {"key": np.repeat(a["key"], n)[use], "hash": np.repeat(a["hash"], n)[use], "start": start[r].astype(np.int32), "end": end[r].astype(np.int32), "doc": doc[r]}))
+            text = np.frombuffer(pa.decompress(a["text"], int(a["size"].sum()), "zstd", asbytes=True), np.uint8)
+            start = np.cumsum(a["size"], dtype=np.int64) - a["size"]
+            for k, one in by_part((a["key"] % np.uint32(batches)).astype(np.int64), batches, {n: a[n] for n in ("key", "hash", "first", "last", "size")} | {"start": start}):
+                split[k].append((b, p, one | {"text": text[ragged(one.pop("start"), one["size"])]}))
+        out = []
+        for k in range(batches):
+            out += covered(split[k], length)
+            split[k] = []
         return messages(out, list(COVER))
 
     def finish(table: pa.Table, told: pa.Table) -> pa.Table:
