@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from cellspark.operators.joins import join_same_keys
 from cellspark.operators.ordered import previous_row, weighted_rank
 
-ADD, REPLACE, REFUSED, SKIP, DROP, DROP_ABSENT, UNKNOWN = (
+MODES = ["append", "overwrite", "errorifexists", "ignore", "drop"]
+ADD, REPLACE, REFUSED, SKIP, DROP, DROP_ABSENT = (
     "add",
     "replace",
     "refused",
     "skip",
     "drop",
     "drop_absent",
-    "unknown",
 )
 MEMBER_EFFECTS = [ADD, REPLACE]
 RESET_EFFECTS = [REPLACE, DROP, DROP_ABSENT]
@@ -43,8 +43,8 @@ def _order():
 
 
 def classify(ops: DataFrame) -> DataFrame:
-    """Add prev_mode, present_before and effect to every op."""
-    base = ops.select("op_id", "cache_key", "mode", "op_at")
+    """Ops of known modes with prev_mode, present_before and effect; others change nothing and are left out."""
+    base = ops.where(F.col("mode").isin(MODES)).select("op_id", "cache_key", "mode", "op_at")
     p = previous_row(base, ["cache_key"], ["op_at", "op_id"], _day(), ["mode"])
     present = F.coalesce(F.col("prev_mode") != "drop", F.lit(False))
     m = F.col("mode")
@@ -53,8 +53,7 @@ def classify(ops: DataFrame) -> DataFrame:
         .when(m == "overwrite", F.lit(REPLACE))
         .when(m == "errorifexists", F.when(present, F.lit(REFUSED)).otherwise(F.lit(REPLACE)))
         .when(m == "ignore", F.when(present, F.lit(SKIP)).otherwise(F.lit(REPLACE)))
-        .when(m == "drop", F.when(present, F.lit(DROP)).otherwise(F.lit(DROP_ABSENT)))
-        .otherwise(F.lit(UNKNOWN))
+        .otherwise(F.when(present, F.lit(DROP)).otherwise(F.lit(DROP_ABSENT)))
     )
     return p.withColumn("present_before", present).withColumn("effect", effect)
 
@@ -75,6 +74,13 @@ def current_members(segmented: DataFrame) -> DataFrame:
     return m.select("cache_key", "op_id", "op_at")
 
 
+def all_members(segmented: DataFrame) -> DataFrame:
+    """Every dataset that a key ever held: cache_key, op_id and whether a later op released it."""
+    last = segmented.groupBy("cache_key").agg(F.max("seg").alias("_last"))
+    m = join_same_keys(segmented, last, ["cache_key"]).where(F.col("effect").isin(MEMBER_EFFECTS))
+    return m.select("cache_key", "op_id", (F.col("seg") < F.col("_last")).alias("released"))
+
+
 def final_members(ops: DataFrame) -> DataFrame:
     """Datasets each key holds at the end: cache_key, pos (1-based, op order), op_id, op_at."""
     return list_positions(current_members(segments(classify(ops))))

@@ -2,13 +2,15 @@
 
 Each key owns a folder under the cache root. Its data lives in a snapshot folder; appends add files
 to it, an overwrite writes a fresh snapshot (so the input may read the old one) and then switches
-to it and deletes the old snapshot. Readers always re-read the current snapshot.
+to it and deletes the old snapshot. A small file in the key's folder names the current snapshot and its
+schema, so another process that opens the same root goes on with the same data.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 from cellspark.cache import modes
 from cellspark.operators.union import union_all
 from cellspark.sinks.export import by_folder
-from cellspark.work import delete_owned, fresh_dir
+from cellspark.work import delete_owned, fresh_dir, list_children, path_exists, write_marker
 
 
 class ParquetCache:
@@ -27,8 +29,6 @@ class ParquetCache:
         self.spark = spark
         self.root = (root or fresh_dir(spark, "parquet-cache")).rstrip("/")
         self.partition_key = partition_key
-        self._snapshots: dict[str, str] = {}
-        self._schemas: dict[str, T.StructType] = {}
 
     def key_path(self, key: str) -> str:
         return f"{self.root}/{quote(key, safe='')}"
@@ -41,34 +41,41 @@ class ParquetCache:
         w.parquet(path)
         self.spark.catalog.refreshByPath(path)
 
+    def _current(self, key: str) -> tuple[str, T.StructType] | None:
+        """Path and schema of the key's current snapshot, as the key's folder names it."""
+        marker = f"{self.key_path(key)}/current"
+        if not path_exists(self.spark, marker):
+            return None
+        state = json.loads(self.spark.read.text(marker, wholetext=True).first()[0])
+        return f"{self.key_path(key)}/{state['snapshot']}", T.StructType.fromJson(state["schema"])
+
+    def _switch(self, key: str, snapshot: str, schema: T.StructType) -> None:
+        write_marker(self.spark, f"{self.key_path(key)}/current", json.dumps({"snapshot": snapshot, "schema": schema.jsonValue()}))
+
     def exists(self, key: str) -> bool:
-        return key in self._snapshots
+        return self._current(key) is not None
 
     def append(self, key: str, dfs: list[DataFrame]) -> None:
         """Append the union of `dfs` to the key's dataset (created when absent)."""
-        data = union_all(dfs)
-        if key not in self._snapshots:
-            self._snapshots[key] = f"{self.key_path(key)}/snap-{uuid.uuid4().hex}"
-            self._schemas[key] = data.schema
-        self._write(data, self._snapshots[key], "append")
+        data, current = union_all(dfs), self._current(key)
+        if current is None:
+            self.overwrite(key, [data])
+        else:
+            self._write(data, current[0], "append")
 
     def overwrite(self, key: str, dfs: list[DataFrame]) -> None:
         """Replace the key's dataset: write a new snapshot, switch to it, delete the old one."""
-        data = union_all(dfs)
-        new = f"{self.key_path(key)}/snap-{uuid.uuid4().hex}"
-        self._write(data, new, "overwrite")
-        old = self._snapshots.get(key)
-        self._snapshots[key] = new
-        self._schemas[key] = data.schema
+        data, old = union_all(dfs), self._current(key)
+        new = f"snap-{uuid.uuid4().hex}"
+        self._write(data, f"{self.key_path(key)}/{new}", "overwrite")
+        self._switch(key, new, data.schema)
         if old is not None:
-            delete_owned(self.spark, old)
+            delete_owned(self.spark, old[0])
 
     def drop(self, key: str) -> None:
-        """Delete the key's folder (only the path this cache owns) and forget it."""
-        if key not in self._snapshots:
+        """Delete the key's folder (only the path this cache owns)."""
+        if not self.exists(key):
             raise KeyError(key)
-        self._snapshots.pop(key)
-        self._schemas.pop(key, None)
         delete_owned(self.spark, self.key_path(key))
 
     def save(self, key: str, dfs: list[DataFrame], mode: str = modes.ERROR_IF_EXISTS) -> bool:
@@ -89,12 +96,12 @@ class ParquetCache:
 
     def get(self, key: str) -> DataFrame | None:
         """A fresh read of the key's current snapshot, or None when absent."""
-        if key not in self._snapshots:
-            return None
-        return self.spark.read.schema(self._schemas[key]).parquet(self._snapshots[key])
+        current = self._current(key)
+        return None if current is None else self.spark.read.schema(current[1]).parquet(current[0])
 
     def get_all(self) -> dict[str, DataFrame]:
-        return {k: self.get(k) for k in self._snapshots}
+        keys = [unquote(name) for name in list_children(self.spark, self.root)]
+        return {k: self.get(k) for k in keys if self.exists(k)}
 
     def load(
         self,

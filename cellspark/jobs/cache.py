@@ -12,7 +12,7 @@ from cellspark.cache.parquet import ParquetCache, pruned_read
 from cellspark.operators.union import union_all
 from cellspark.sinks.export import by_folder
 from cellspark.tables import read_table
-from cellspark.work import fresh_dir
+from cellspark.work import delete_owned, fresh_dir
 
 SNAPSHOT_KEY = "daily_snapshot"
 ROW_COLUMNS = ["dt", "classifier", "key", "value"]
@@ -53,10 +53,27 @@ def mem_cache_append(spark: SparkSession, root: str) -> DataFrame:
     return _list_counts(spark, members, _rows(spark, root))
 
 
+def store_and_release(spark: SparkSession, ops: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store every dataset that `ops` write, then delete those that later ops replace or drop.
+
+    All datasets go into one folder of this run's own, in sub-folders by whether they are released
+    and by key, so one deletion frees all released ones however long the log is. Returns the rows left, with
+    their cache_key and op_id.
+    """
+    members = log.all_members(log.segments(log.classify(ops)))
+    data = rows.join(members, "op_id").select("released", "cache_key", "op_id", *ROW_COLUMNS)
+    out = fresh_dir(spark, "datasets")
+    by_folder(data, ["released", "cache_key"]).write.partitionBy("released", "cache_key").parquet(out)
+    delete_owned(spark, f"{out}/released=true")
+    return spark.read.schema(data.schema).parquet(out).drop("released")
+
+
 def mem_cache_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Append and overwrite ops replayed per key; the datasets each key's list finally holds."""
     ops = _ops(spark, root).where(F.col("mode").isin("append", "overwrite"))
-    return _list_counts(spark, log.final_members(ops), _rows(spark, root))
+    n = store_and_release(spark, ops, _rows(spark, root)).groupBy("op_id").agg(F.count("*").alias("n"))
+    held = log.final_members(ops).join(n, "op_id", "left")
+    return held.select("cache_key", "pos", "op_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def cache_get_all(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +87,9 @@ def cache_get_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def uncache(spark: SparkSession, root: str) -> DataFrame:
-    """Every drop op replayed against appends and overwrites: whether it failed and datasets released."""
-    ops = _ops(spark, root).where(F.col("mode").isin("append", "overwrite", "drop"))
+    """Every drop op of the replayed log: whether its key was absent, and how many datasets it released."""
+    ops = _ops(spark, root)
+    store_and_release(spark, ops, _rows(spark, root))
     return log.released_by_drops(ops)
 
 
@@ -81,24 +99,12 @@ def _final_snapshot_rows(spark, root, ops: DataFrame) -> DataFrame:
 
 
 def drop_cached_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Each key stored under its own path; appends add, overwrites replace, drops delete the path."""
-    ops = _ops(spark, root).where(F.col("mode").isin("append", "overwrite", "drop"))
-    members = log.final_members(ops)
-    rows = log.member_rows(members, _rows(spark, root))
-    out = fresh_dir(spark, "keyed-datasets")
-    by_folder(rows, ["cache_key"]).write.partitionBy("cache_key").parquet(out)
-    stored = spark.read.parquet(out).groupBy("cache_key").agg(F.count(F.lit(1)).alias("_n"))
-    present = members.select("cache_key").distinct().withColumn("exists", F.lit(True))
-    keys = _ops(spark, root).select("cache_key").distinct()
-    return (
-        keys.join(present, "cache_key", "left")
-        .join(stored, "cache_key", "left")
-        .select(
-            "cache_key",
-            F.coalesce("exists", F.lit(False)).alias("exists"),
-            F.coalesce("_n", F.lit(0)).cast("bigint").alias("n"),
-        )
-    )
+    """Each key stored under its own path while the log is replayed; which paths are left, with how many rows."""
+    ops = _ops(spark, root)
+    stored = store_and_release(spark, ops, _rows(spark, root)).groupBy("cache_key").agg(F.count("*").alias("n"))
+    present = log.final_members(ops).select("cache_key").distinct().withColumn("exists", F.lit(True))
+    left = ops.select("cache_key").distinct().join(present, "cache_key", "left").join(stored, "cache_key", "left")
+    return left.select("cache_key", F.coalesce("exists", F.lit(False)).alias("exists"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def cache_log_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +116,7 @@ def cache_log_replay(spark: SparkSession, root: str) -> DataFrame:
     rows = log.member_rows(members, _rows(spark, root)).select("cache_key", *ROW_COLUMNS)
     by_folder(rows, ["cache_key", "dt"]).write.partitionBy("cache_key", "dt").parquet(f"{out}/data")
     spark.catalog.refreshByPath(f"{out}/data")
-    back = spark.read.parquet(f"{out}/data")
+    back = spark.read.schema(rows.schema).parquet(f"{out}/data")  # keys stay text: '0042' is not 42
     return back.groupBy("cache_key", F.col("dt").cast("int").alias("dt"), "classifier", "key", "value").agg(
         F.count(F.lit(1)).cast("bigint").alias("n")
     )
@@ -257,14 +263,11 @@ def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_all_job(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot's op row sets (one dataset per save mode) unioned by position, every row kept."""
-    ops = _snapshot_ops(spark, root)
-    rows = _rows(spark, root)
-    datasets = [
-        _rows_of(ops.where(F.col("mode") == m), rows).select("op_id", *ROW_COLUMNS)
-        for m in ("append", "overwrite", "errorifexists", "ignore", "drop")
-    ]
-    return union_all(datasets)
+    """Rows of every op on the snapshot, whatever its mode, with the op they came from.
+
+    The row sets lie side by side in one table, so one pass over it is their union.
+    """
+    return union_all([_rows_of(_snapshot_ops(spark, root), _rows(spark, root)).select("op_id", *ROW_COLUMNS)])
 
 
 UNION_ALL_SQL = """

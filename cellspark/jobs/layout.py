@@ -143,13 +143,14 @@ GROUP BY ALL
 
 
 def range_split_scan(spark: SparkSession, root: str) -> DataFrame:
-    """web:visits regions: planned pieces at 1.8 GB and distinct rows scanned in each region's range."""
+    """web:visits regions cut into pieces of 1.8 GB; distinct rows scanned per piece and summed per region."""
     regions = read_table(spark, root, "regions").where(F.col("table_name") == "web:visits")
-    cells = scan(read_table(spark, root, "cells"), table="web:visits")
-    t = ranges.region_totals(cells, regions)
-    return t.select(
-        "region_id", "start_key", "end_key", splits.piece_count("size_bytes", TARGET).alias("n_pieces"), "n_rows"
-    )
+    planned = regions.withColumn("n_pieces", splits.piece_count("size_bytes", TARGET))
+    keys = scan(read_table(spark, root, "cells"), table="web:visits").select("table_name", "row_key").distinct()
+    out = fresh_dir(spark, "split-scan")
+    splits.scan_pieces(ranges.assign_regions(keys, regions), planned).write.parquet(out)
+    rows = spark.read.parquet(out).groupBy("region_id").agg(F.sum("n_rows").alias("n_rows"))
+    return planned.join(rows, "region_id", "left").select("region_id", "start_key", "end_key", "n_pieces", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 RANGE_SPLIT_SCAN_SQL = """

@@ -26,7 +26,7 @@ def to_row_form(cells: DataFrame, key: list[str] | None = None) -> DataFrame:
         F.col("seq"),
         F.col("value"),
     )
-    return cells.groupBy(*key).agg(F.sort_array(F.array_distinct(F.collect_list(item))).alias("cells"))
+    return cells.select(*key, item.alias("_c")).distinct().groupBy(*key).agg(F.sort_array(F.collect_list("_c")).alias("cells"))
 
 
 def from_row_form(rows: DataFrame, key: list[str] | None = None) -> DataFrame:

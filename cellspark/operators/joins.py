@@ -1,29 +1,10 @@
-"""Join helpers: broadcast a side only after checking that it is small."""
+"""Join helpers."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a derived lookup table is broadcast; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows (counting stops after max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist a derived lookup table and broadcast it when it has at most `max_rows` rows.
-
-    Larger tables are returned as they are, so the join falls back to a shuffle join (with AQE
-    skew handling) instead of shipping an unbounded table to every executor.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def join_same_keys(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join on equal `on` columns (null-safe), keeping one copy of them.

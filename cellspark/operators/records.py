@@ -37,9 +37,9 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame) -> DataFrame:
     """Records older than some record at a smaller offset of the same partition, with the lateness."""
-    r = records.select("topic", "partition", "offset", F.unix_millis("timestamp").alias("_ms"))
-    m = running_max_before(r, ["topic", "partition"], "offset", _block(), "_ms")
-    late = m.where(F.col("max_before") > F.col("_ms"))
+    r = records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("_us"))
+    m = running_max_before(r, ["topic", "partition"], "offset", _block(), "_us")
+    late = m.where(F.col("max_before") > F.col("_us"))
     return late.select(
-        "topic", "partition", "offset", (F.col("max_before") - F.col("_ms")).alias("lateness_ms")
+        "topic", "partition", "offset", F.expr("max_before div 1000 - _us div 1000").alias("lateness_ms")
     ).dropDuplicates(RECORD_ID)

@@ -13,7 +13,7 @@ from cellspark.tables import COORDINATE
 
 def declared_flag(pairs: DataFrame, families: DataFrame, out: str = "declared") -> DataFrame:
     """Add `out`: whether (table_name, family) is declared (exact text). The family list is small and fixed."""
-    fam = F.broadcast(families.select("table_name", "family").distinct().withColumn(out, F.lit(True)))
+    fam = families.select("table_name", "family").distinct().withColumn(out, F.lit(True))
     return pairs.join(fam, ["table_name", "family"], "left").withColumn(out, F.coalesce(out, F.lit(False)))
 
 
@@ -41,7 +41,7 @@ def family_stats(cells: DataFrame, families: DataFrame) -> DataFrame:
 def undeclared_families(cells: DataFrame, families: DataFrame) -> DataFrame:
     """(table_name, family) pairs of cells never declared, with cells (repeats included) and distinct rows."""
     per_row = cells.groupBy("table_name", "family", "row_key").agg(F.count(F.lit(1)).alias("_n"))
-    fam = F.broadcast(families.select("table_name", "family").distinct())
+    fam = families.select("table_name", "family").distinct()
     und = per_row.join(fam, ["table_name", "family"], "left_anti")
     return und.groupBy("table_name", "family").agg(
         F.sum("_n").cast("bigint").alias("n_cells"), F.count(F.lit(1)).cast("bigint").alias("n_rows")
@@ -53,7 +53,7 @@ def version_histogram(cells: DataFrame, families: DataFrame) -> DataFrame:
     versions = cells.select(*COORDINATE, "ts", "seq").distinct()
     per = versions.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("n"))
     h = per.groupBy("table_name", "family", "n").agg(F.count(F.lit(1)).cast("bigint").alias("n_cells"))
-    fam = F.broadcast(families.select("table_name", "family", "max_versions").dropDuplicates(["table_name", "family"]))
+    fam = families.select("table_name", "family", "max_versions").dropDuplicates(["table_name", "family"])
     h = h.join(fam, ["table_name", "family"], "left")
     return h.select(
         "table_name", "family", F.col("n").cast("bigint"), "n_cells",
@@ -100,9 +100,8 @@ def _misra_gries(k: int, cols: list[str]):
             acc = c if acc.empty else acc.add(c, fill_value=0).astype("int64")
             if len(acc) > 4 * k:
                 acc = reduce(acc)
-        acc = reduce(acc)
-        out = acc.rename("n").reset_index()
-        yield out
+        if len(acc):  # a task without rows has no summary
+            yield reduce(acc).rename("n").reset_index()
 
     return run
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellspark.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from cellspark.tables import COORDINATE
 
 
@@ -25,19 +24,14 @@ def latest(cells: DataFrame, coord: list[str] | None = None, payload: list[str]
     return agg.select(*coord, *[F.col("_w").getField(c).alias(c) for c in payload])
 
 
-def latest_of_rows(cells: DataFrame, rows: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def latest_of_rows(cells: DataFrame, rows: DataFrame) -> DataFrame:
     """Newest version of every cell of the requested rows (`rows`: table_name, row_key; repeats allowed).
 
-    Few requested rows are broadcast and filter the cells map-side before versions are resolved
-    (partial aggregation collapses a hot row's versions inside each task). Many requested rows are
-    joined after resolving versions, so the join shuffles one row per cell coordinate instead of
-    every version of a hot row into one task.
+    The requested rows filter the cells before versions are resolved. Spark sends them to every task
+    if they are small and otherwise splits a hot row's share of the join over several tasks.
     """
     keys = ["table_name", "row_key"]
-    wanted = rows.select(*keys).distinct().persist()
-    if fits_broadcast(wanted, max_broadcast_rows):
-        return latest(cells.join(F.broadcast(wanted), keys, "left_semi"))
-    return latest(cells).join(wanted, keys, "left_semi")
+    return latest(cells.join(rows.select(*keys).distinct(), keys, "left_semi"))
 
 
 def newest_n(cells: DataFrame, n: int, coord: list[str] | None = None) -> DataFrame:
@@ -142,7 +136,7 @@ def expiry_mark(cells: DataFrame, families: DataFrame, as_of_ms: int) -> DataFra
 
     The declared-family list is small and fixed by the schema, so it is broadcast.
     """
-    fam = F.broadcast(families.select("table_name", "family", "ttl_seconds").dropDuplicates(["table_name", "family"]))
+    fam = families.select("table_name", "family", "ttl_seconds").dropDuplicates(["table_name", "family"])
     c = cells.join(fam, ["table_name", "family"], "left")
     expired = F.coalesce(F.col("ts") < F.lit(as_of_ms) - F.col("ttl_seconds") * 1000, F.lit(False))
     return c.withColumn("expired", expired).drop("ttl_seconds")

@@ -39,6 +39,20 @@ def plan_pieces(regions: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:
     )
 
 
+def scan_pieces(keys: DataFrame, planned: DataFrame) -> DataFrame:
+    """Key range and rows of every piece that holds any: region_id, piece_no (from 1), first_key, last_key, n_rows.
+
+    `keys` are distinct row keys with their region_id, `planned` the regions with n_pieces. A region's
+    keys are cut, in order, into n_pieces runs of equal length.
+    """
+    ranked = weighted_rank(keys.withColumn("_one", F.lit(1).cast("bigint")), ["region_id"], "row_key", "_one", F.substring("row_key", 1, 9), out="_before")
+    size = keys.groupBy("region_id").agg(F.count("*").alias("_n")).join(planned.select("region_id", "n_pieces"), "region_id")
+    piece = F.expr("cast(_before * n_pieces div _n + 1 as int)")
+    return ranked.join(size, "region_id").groupBy("region_id", piece.alias("piece_no")).agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count("*").alias("n_rows")
+    )
+
+
 def _nine_digits(c: str) -> F.Column:
     return F.col(c).rlike(r"^[0-9]{9}")
 

@@ -7,10 +7,9 @@ Within a task rows are sorted, so Parquet min/max statistics on row_key prune la
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellspark.tables import CELL_SCHEMA
 
 def cell_order() -> list:
     """Cell order: row_key, family, qualifier ascending, then ts descending."""
@@ -27,23 +26,20 @@ def sorted_by_cells(df: DataFrame, lead: list[str], n_partitions: int | None = N
 def export_cells(
     df: DataFrame, out: str, by: list[str] | None = None, n_partitions: int | None = None, max_records: int = 0
 ) -> str:
-    """Write cells to `out`, one sub-folder per value of `by` (default: family), files in cell order."""
+    """Write cells to `out`, one sub-folder per value of `by` (default: family), files in cell order.
+
+    Folders are named by copies of the columns (in_family=...), which stay in the files: text such as '7' or ''
+    would not survive in a folder name.
+    """
     by = by or ["family"]
-    w = sorted_by_cells(df, by, n_partitions).write.mode("errorifexists").partitionBy(*by)
+    df = sorted_by_cells(df, by, n_partitions).withColumns({f"in_{c}": F.col(c) for c in by})
+    w = df.write.mode("errorifexists").partitionBy(*(f"in_{c}" for c in by))
     if max_records:
         w = w.option("maxRecordsPerFile", max_records)
     w.parquet(out)
     return out
 
 
-def read_export(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
-    """Read an export folder back as cells; the table name comes from the caller when not stored."""
-    df = spark.read.parquet(folder)
-    if "table_name" not in df.columns:
-        df = df.withColumn("table_name", F.lit(table_name))
-    return df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields])
-
-
 def by_folder(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows laid out for a write partitioned by `cols`.
 

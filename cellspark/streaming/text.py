@@ -26,6 +26,14 @@ def dump_files(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return files.select(rel.alias("path"), F.col("value").alias("body"))
 
 
+def landed_dumps(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Dumps that a collector lands as Parquet files of (path, body), as a stream."""
+    r = spark.readStream.schema("path string, body string")
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.parquet(folder)
+
+
 def _escape(s: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in s)
 

@@ -184,7 +184,7 @@ def test_cache_replays(spark, sf001):
     st2, _, _ = _replay(ops, {"append", "overwrite"})
     want = {(k, p + 1, i, counts.get(i, 0)) for k, v in st2.items() for p, i in enumerate(v)}
     assert {(r.cache_key, r.pos, r.op_id, r.n) for r in cache.mem_cache_overwrite(spark, sf001).collect()} == want
-    st3, _, rel = _replay(ops, {"append", "overwrite", "drop"})
+    st3, _, rel = _replay(ops)
     assert {(r.op_id, r.cache_key, r.failed, r.n_released) for r in cache.uncache(spark, sf001).collect()} == set(rel)
     app = ops[ops["mode"] == "append"]
     want = {(k, p + 1, i, counts.get(i, 0)) for k, g in app.groupby("cache_key", sort=False) for p, i in enumerate(g.op_id)}
@@ -206,7 +206,8 @@ def test_cache_log_replay_and_pruned_read(spark, sf001):
     assert got == want
     snap = rows[rows.op_id.isin(state.get("daily_snapshot", []))]
     sel = snap[(snap.dt >= 20240101) & (snap.dt <= 20240331) & snap.classifier.isin([1, 2, 3, 5, 8])]
-    assert len(cache.cache_pruned_read(spark, sf001).collect()) == len(sel)
+    pruned = sorted(tuple(map(str, r)) for r in cache.cache_pruned_read(spark, sf001).collect())
+    assert pruned == sorted(tuple(str(None if pd.isna(x) else int(x)) for x in r) for r in sel[["dt", "classifier", "key", "value"]].itertuples(index=False))
 
 
 def test_cache_modes_and_overwrite(spark, sf001):
@@ -350,13 +351,13 @@ def test_major_compaction_drop_report(spark, odd):
     assert got == want
 
 
-def test_latest_of_rows_both_paths_agree(spark, odd):
-    from cellspark.operators.versions import latest_of_rows
+def test_latest_of_rows_equals_a_later_filter(spark, odd):
+    from cellspark.operators.versions import latest, latest_of_rows
     from cellspark.tables import read_table
 
     cells = read_table(spark, odd, "cells")
     wanted = read_table(spark, odd, "mutations").select("table_name", "row_key")
     cols = ["table_name", "row_key", "family", "qualifier", "ts", "seq", "value"]
     small = _spark_rows(latest_of_rows(cells, wanted), cols)
-    large = _spark_rows(latest_of_rows(cells, wanted, max_broadcast_rows=0), cols)
+    large = _spark_rows(latest(cells).join(wanted, ["table_name", "row_key"], "left_semi"), cols)
     assert small == large and len(small) > 0
