@@ -21,8 +21,8 @@ from cellspark.llm.rounds import slices
 
 UNKNOWN = "und"
 FEATURES = 4096
-#: Labelled documents that the classifiers are fitted on, at most, and bytes used of each.
-SAMPLE, SAMPLE_BYTES = 4000, 4096
+#: Labelled documents that the classifiers are fitted on, about, and bytes used of each.
+SAMPLE, SAMPLE_BYTES = 3000, 4096
 #: Below this share of the probability that both share, the better of two languages is no clear winner.
 CLEAR = 0.6
 
@@ -80,25 +80,30 @@ class LanguageModel(NamedTuple):
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """A model of the languages in `docs` (doc_id, text, lang), fitted on at most `sample` documents.
+    """A model of the languages in `docs` (doc_id, text, lang), fitted on about `sample` documents, twice as many at most.
 
     Each language gives an equal share, as far as it has documents, picked by a hash of the id. Rows
     without a text, language or id are not used; None if no row is left.
     """
     docs = docs.where("text is not null and lang is not null and doc_id is not null")
-    languages = sorted(r[0] for r in docs.select("lang").distinct().collect())
+    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     if not languages:
         return None
-    each = max(1, sample // len(languages))
-    texts, labels = [], []
-    for k, lang in enumerate(languages):
-        own = docs.where(F.col("lang") == lang).select(F.xxhash64("doc_id").alias("place"), F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text"))
-        rows = own.orderBy("place", "text").limit(each).collect()
-        texts += [bytes(r.text) for r in rows]
-        labels += [k] * len(rows)
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    x = gram_frequencies(data, np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    share = F.lit(0.0)
+    for lang, n in counts.items():
+        share = F.when(F.col("lang") == lang, sample / len(languages) / n).otherwise(share)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.col("lang")), 11) / F.lit(float(2**53))
+    picked = docs.where(place < share).select("lang", F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text"))
+    rows = picked.limit(2 * sample).collect()
+    if len({r.lang for r in rows}) < len(languages):  # few documents: a language may have been missed
+        rows += docs.dropDuplicates(["lang"]).select("lang", F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text")).collect()
+    labels = [languages.index(r.lang) for r in rows]
+    x = np.ones((len(rows), FEATURES + 1), np.float32)
+    for at in range(0, len(rows), 64):
+        texts = [bytes(r.text) for r in rows[at : at + 64]]
+        x[at : at + 64, :-1] = gram_frequencies(np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
+    del rows
     code = codewords(len(languages))
     target = code[np.array(labels)].astype(np.float32)
     share = 1 / np.bincount(labels)[np.array(labels)][:, None] / len(languages)
