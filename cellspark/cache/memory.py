@@ -7,11 +7,14 @@ keeps the original DataFrame too, so a checkpoint can be undone.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellspark.cache import modes
 from cellspark.operators.union import union_all
@@ -29,15 +32,42 @@ class CachedSet:
     count: int
 
 
+#: Column that names a key's folder in a bulk write: a digest, since a key may hold any text.
+FOLDER = "key_folder"
+
+
+def _folder_of(key: str) -> str:
+    return hashlib.sha256(key.encode()).hexdigest()
+
+
+@dataclass
+class BulkSets:
+    """Datasets of many keys that one job wrote: their rows, a folder per key, and a list with a row per dataset."""
+
+    path: str
+    schema: T.StructType
+    rows: DataFrame
+    listed: DataFrame
+    key_col: str
+
+    def of(self, key: str) -> DataFrame:
+        """The rows of all of the key's datasets."""
+        return self.rows.where(F.col(FOLDER) == _folder_of(key)).drop(FOLDER)
+
+
 class MemoryCache:
-    """key -> list of persisted, checkpointed datasets."""
+    """key -> persisted, checkpointed datasets, added one by one or many at once.
+
+    What one bulk append gave a key is read as one DataFrame, so plans do not grow with the number of
+    datasets. A key's single datasets come first.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, checkpoint: bool = True):
         self.spark = spark
         self.folder = folder or fresh_dir(spark, "memory-cache")
         self.checkpoint = checkpoint
         self._data: dict[str, list[CachedSet]] = {}
-        self._bulk: list = []
+        self._bulk: list[BulkSets] = []
 
     def _store(self, df: DataFrame) -> CachedSet:
         path = None
@@ -67,53 +97,70 @@ class MemoryCache:
 
         `members` lists the datasets (key_col, pos_col: position in the key's list); `rows` holds
         their rows tagged with the same two columns. All datasets are checkpointed together, one
-        folder per (key, position), then persisted; each is counted by one aggregation. Returns the
+        folder per key, then persisted; each is counted by one aggregation. Returns the
         members with their row count `n` (0 for a dataset without rows).
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        by_folder(rows, [key_col, pos_col]).write.partitionBy(key_col, pos_col).parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.withColumn(FOLDER, F.sha2(F.col(key_col).cast("binary"), 256))
+        by_folder(rows, [FOLDER]).write.partitionBy(FOLDER).parquet(path)
+        stored = self._read(path, rows.schema)
         counts = stored.groupBy(key_col, pos_col).count().withColumnRenamed("count", "n")
-        listed = members.join(counts, [key_col, pos_col], "left").fillna(0, subset=["n"])
-        self._bulk.append((path, stored, listed.persist(), key_col, pos_col))
+        listed = members.join(counts, [key_col, pos_col], "left").fillna(0, subset=["n"]).persist()
+        self._bulk.append(BulkSets(path, rows.schema, stored, listed, key_col))
         return listed
 
-    def _bulk_sets(self, key: str) -> list[CachedSet]:
-        found = []
-        for _, stored, listed, key_col, pos_col in self._bulk:
-            for r in listed.where(listed[key_col] == key).orderBy(pos_col).collect():
-                part = stored.where((stored[key_col] == key) & (stored[pos_col] == r[pos_col]))
-                found.append(CachedSet(part, part, None, int(r["n"])))
-        return found
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _bulk_with(self, key: str) -> list[BulkSets]:
+        return [b for b in self._bulk if not b.listed.where(F.col(b.key_col) == key).isEmpty()]
 
     def get(self, key: str) -> list[DataFrame] | None:
         """The key's datasets, or None when the key is absent."""
-        sets = self._data.get(key)
-        if sets is None and self._bulk:
-            sets = self._bulk_sets(key) or None
-        return None if sets is None else [s.df for s in sets]
+        return [s.df for s in self._data.get(key, [])] + [b.of(key) for b in self._bulk_with(key)] or None
 
     def entries(self, key: str) -> list[CachedSet] | None:
         return self._data.get(key)
 
     def get_all(self) -> dict[str, list[DataFrame]]:
         """Every key with its datasets."""
-        return {k: [s.df for s in v] for k, v in self._data.items()}
+        found = {k: [s.df for s in v] for k, v in self._data.items()}
+        for b in self._bulk:
+            for (key,) in b.listed.select(b.key_col).distinct().collect():
+                found.setdefault(key, []).append(b.of(key))
+        return found
+
+    def sizes(self) -> DataFrame:
+        """Every key with its numbers of datasets and rows: cache_key, n_datasets, n_rows."""
+        single = [(k, s.count) for k, v in self._data.items() for s in v]
+        sets = self.spark.createDataFrame(single, "cache_key string, n bigint")
+        for b in self._bulk:
+            sets = sets.union(b.listed.select(b.key_col, "n"))
+        return sets.groupBy("cache_key").agg(F.count("*").cast("int").alias("n_datasets"), F.sum("n").alias("n_rows"))
 
     def exists(self, key: str) -> bool:
-        return key in self._data
+        return key in self._data or bool(self._bulk_with(key))
 
     def overwrite(self, key: str, dfs: list[DataFrame]) -> list[CachedSet]:
         """Release what the key held (absent is fine) and keep only the new datasets."""
-        if key in self._data:
-            self._release(self._data.pop(key))
+        if self.exists(key):
+            self.uncache(key)
         return self.append(key, dfs)
 
     def uncache(self, key: str) -> int:
-        """Unpersist the key's datasets, delete the checkpoint files the cache made, forget the key."""
-        if key not in self._data:
+        """Unpersist the key's datasets, delete the checkpoint files the cache made, forget the key.
+
+        Returns how many datasets there were.
+        """
+        if not self.exists(key):
             raise KeyError(key)
-        return self._release(self._data.pop(key))
+        released = self._release(self._data.pop(key, []))
+        for b in self._bulk_with(key):
+            released += b.listed.where(F.col(b.key_col) == key).count()
+            b.rows.unpersist()
+            delete_owned(self.spark, f"{b.path}/{FOLDER}={_folder_of(key)}")
+            b.rows, b.listed = self._read(b.path, b.schema), b.listed.where(F.col(b.key_col) != key)
+        return released
 
     def save(self, key: str, dfs: list[DataFrame], mode: str = modes.ERROR_IF_EXISTS) -> bool:
         """Write with a save mode; returns True when something was written."""
@@ -132,7 +179,7 @@ class MemoryCache:
         return True
 
     def uncheckpoint(self, key: str, index: int) -> DataFrame:
-        """Hand back dataset `index` of `key` with its original lineage and delete its checkpoint files."""
+        """Hand back single dataset `index` of `key` with its original lineage and delete its checkpoint files."""
         s = self._data[key][index]
         s.df.unpersist()
         if s.path is not None:

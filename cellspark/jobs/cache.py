@@ -79,11 +79,9 @@ def mem_cache_overwrite(spark: SparkSession, root: str) -> DataFrame:
 def cache_get_all(spark: SparkSession, root: str) -> DataFrame:
     """Everything the cache holds after replaying all ops: datasets and rows per present key."""
     members = log.final_members(_ops(spark, root))
-    n = _rows(spark, root).groupBy("op_id").agg(F.count(F.lit(1)).alias("_n"))
-    m = members.join(n, "op_id", "left")
-    return m.groupBy("cache_key").agg(
-        F.count(F.lit(1)).cast("int").alias("n_datasets"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows")
-    )
+    cache = MemoryCache(spark)
+    cache.append_partitioned(members, log.member_rows(members, _rows(spark, root)))
+    return cache.sizes()
 
 
 def uncache(spark: SparkSession, root: str) -> DataFrame:

@@ -74,10 +74,7 @@ SELECT table_name, row_key, family, qualifier, ts, value,
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cells added or changed by applying the later puts, with old and new value."""
-    cells = read_table(spark, root, "cells")
-    before = versions.latest(cells)
-    after = versions.merge_puts(cells, read_table(spark, root, "mutations"))
-    return versions.diff(before, after)
+    return versions.changes(read_table(spark, root, "cells"), read_table(spark, root, "mutations"))
 
 
 SNAPSHOT_DIFF_SQL = _MERGE_SQL_BODY + """,

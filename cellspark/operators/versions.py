@@ -100,19 +100,19 @@ def merge_puts(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     return resolve(candidates(cells, mutations))
 
 
-def diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Coordinates added, or whose value bytes changed, between two resolved snapshots."""
-    b = before.select(*COORDINATE, F.col("value").alias("old_value"), F.lit(True).alias("_had"))
-    a = after.select(*COORDINATE, F.col("value").alias("new_value"))
-    change = F.when(F.col("_had").isNull(), F.lit("added")).when(
-        ~F.col("old_value").eqNullSafe(F.col("new_value")), F.lit("changed")
-    )
-    return (
-        a.join(b, COORDINATE, "left")
-        .withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .select(*COORDINATE, "change", "old_value", "new_value")
+def changes(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Coordinates that later puts add, or whose value bytes they change, with old and new value.
+
+    One aggregation finds the winner of all candidates and the winner of the stored ones.
+    """
+    stored = F.col("_src") == 0
+    both = candidates(cells, mutations).groupBy(*COORDINATE).agg(
+        F.max_by(F.struct("value"), F.struct("ts", "_src", "mutation_id", "seq")).alias("_new"),
+        F.max_by(F.when(stored, F.struct("value")), F.when(stored, F.struct("ts", "seq"))).alias("_old"),
     )
+    old, new = F.col("_old.value"), F.col("_new.value")
+    change = F.when(F.col("_old").isNull(), F.lit("added")).when(~old.eqNullSafe(new), F.lit("changed"))
+    return both.select(*COORDINATE, change.alias("change"), old.alias("old_value"), new.alias("new_value")).where("change is not null")
 
 
 def stale_puts(cells: DataFrame, mutations: DataFrame) -> DataFrame:

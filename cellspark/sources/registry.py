@@ -1,8 +1,9 @@
 """Loading a source by name with string options.
 
-Resolution order: the alias map first; then registered loaders by short name (when several
+Resolution order: the alias map first; then registered loaders by short name, whatever its case (when several
 register the same short name, the one of this package wins if it is the only such one, otherwise
-the name is ambiguous); then registered full names; then an importable `module.attribute` path;
+the name is ambiguous); then registered full names; then an importable `module.attribute` path, or
+a module's `DefaultSource`; then the formats that Spark itself reads;
 otherwise a clear error naming what was asked for. A loader is `fn(spark, options) -> DataFrame`;
 an optional converter `fn(DataFrame) -> DataFrame` runs in the same call.
 """
@@ -13,9 +14,13 @@ import importlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellspark.sources.cells import scan_with_options
+from cellspark.sources.records import decode
+from cellspark.sources.text import read_lines
 
 Loader = Callable[[SparkSession, dict], DataFrame]
 Converter = Callable[[DataFrame], DataFrame]
@@ -41,12 +46,23 @@ def _load_cells(spark: SparkSession, options: dict) -> DataFrame:
     return scan_with_options(spark, options)
 
 
+def _load_records(spark: SparkSession, options: dict) -> DataFrame:
+    """Decoded updates of the records stored at option `path`."""
+    return decode(spark.read.parquet(options["path"]))
+
+
+def _load_lines(spark: SparkSession, options: dict) -> DataFrame:
+    return read_lines(spark, options["path"])
+
+
 CELL_SOURCE = LoaderSpec("cells", "cellspark.sources.cells", _load_cells, internal=True)
+RECORD_SOURCE = LoaderSpec("records", "cellspark.sources.records", _load_records, internal=True)
+LINE_SOURCE = LoaderSpec("lines", "cellspark.sources.text", _load_lines, internal=True)
 
 # Names by which the cell source is also known.
 ALIASES = {"hbase": "cellspark.sources.cells"}
 
-_REGISTRY: list[LoaderSpec] = [CELL_SOURCE]
+_REGISTRY: list[LoaderSpec] = [CELL_SOURCE, RECORD_SOURCE, LINE_SOURCE]
 
 
 def register(spec: LoaderSpec) -> None:
@@ -60,8 +76,8 @@ def registered() -> list[LoaderSpec]:
 
 def lookup(name: str) -> Loader:
     """Resolve `name` to a loader function."""
-    target = ALIASES.get(name, name)
-    by_short = [s for s in _REGISTRY if s.short_name == target]
+    target = ALIASES.get(name.lower(), name)
+    by_short = [s for s in _REGISTRY if s.short_name.lower() == target.lower()]
     if len(by_short) == 1:
         return by_short[0].load
     if len(by_short) > 1:
@@ -76,8 +92,10 @@ def lookup(name: str) -> Loader:
         return by_full[0].load
     if len(by_full) > 1:
         raise AmbiguousLoader(f"several loaders are registered under the full name {name!r}")
-    if "." in target:
-        module_name, _, attr = target.rpartition(".")
+    for path in (target, f"{target}.DefaultSource"):
+        module_name, _, attr = path.rpartition(".")
+        if not module_name:
+            continue
         try:
             fn = getattr(importlib.import_module(module_name), attr)
         except (ImportError, AttributeError):
@@ -89,5 +107,13 @@ def lookup(name: str) -> Loader:
 
 def load(spark: SparkSession, name: str, options: dict[str, str], converter: Converter | None = None) -> DataFrame:
     """Load source `name` with string options, then apply `converter` if given."""
-    df = lookup(name)(spark, dict(options))
+    try:
+        loader = lookup(name)
+    except LoaderNotFound as missing:
+        try:
+            df = spark.read.format(name).options(**options).load()
+        except (PySparkException, Py4JJavaError) as e:
+            raise (missing if "DATA_SOURCE_NOT_FOUND" in str(e) else e) from None
+    else:
+        df = loader(spark, dict(options))
     return df if converter is None else df.transform(converter)

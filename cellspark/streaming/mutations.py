@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cellspark.operators.versions import candidates, resolve
-from cellspark.streaming.sinks import write_batch
+from cellspark.streaming.sinks import read_winners, upsert_batch
 from cellspark.tables import COORDINATE
 
 MUTATION_SCHEMA = T.StructType(
@@ -45,7 +45,7 @@ def apply_stream(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        upsert_batch(batch, out, batch_id, COORDINATE)
 
     return (
         win.writeStream.outputMode("update")
@@ -58,7 +58,6 @@ def apply_stream(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery
 
 def current_state(spark: SparkSession, snapshot: DataFrame, out: str) -> DataFrame:
     """Snapshot cells merged with the streamed puts: one row per coordinate with ts and value."""
-    puts = spark.read.parquet(out).groupBy(*COORDINATE).agg(F.max("_w").alias("_w"))
-    puts = puts.select(*COORDINATE, "_w.ts", "_w.value", "_w.mutation_id")
+    puts = read_winners(spark, out, COORDINATE).select(*COORDINATE, "_w.ts", "_w.value", "_w.mutation_id")
     merged = resolve(candidates(snapshot, puts))
     return merged.select(*COORDINATE, "ts", "value")

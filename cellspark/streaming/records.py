@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellspark.sources import records as rec
-from cellspark.streaming.sinks import write_batch
+from cellspark.streaming.sinks import read_winners, upsert_batch, write_batch
 from cellspark.tables import RECORD_SCHEMA
 
 
@@ -51,6 +51,7 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch_id")
 
 
+UPDATE_KEYS = ["row_key", "qualifier"]
 UPDATE_ORDER = ["timestamp", "topic", "partition", "offset"]
 
 
@@ -59,7 +60,7 @@ def latest_upserts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQue
 
     The winner is the update with the greatest timestamp, then topic, partition, offset, whatever
     the arrival order. A streaming aggregation holds the current winner per key in state; each
-    micro-batch emits the keys it changed, written as that batch's folder.
+    micro-batch emits the keys it changed, which go into the table at `out`.
     """
     updates = rec.decode(stream, keep=UPDATE_ORDER)
     latest = updates.groupBy("row_key", "qualifier").agg(
@@ -67,7 +68,7 @@ def latest_upserts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQue
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        upsert_batch(batch, out, batch_id, UPDATE_KEYS)
 
     return (
         latest.writeStream.outputMode("update")
@@ -79,7 +80,5 @@ def latest_upserts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQue
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
-    """Current table: per key the greatest winner over all batch folders (the last change of the key)."""
-    b = spark.read.parquet(out)
-    w = b.groupBy("row_key", "qualifier").agg(F.max("_w").alias("_w"))
-    return w.select("row_key", "qualifier", F.col("_w.value").alias("value"), F.col("_w.timestamp").alias("timestamp"))
+    """Current table: the newest value of every key."""
+    return read_winners(spark, out, UPDATE_KEYS).select("row_key", "qualifier", F.col("_w.value").alias("value"), F.col("_w.timestamp").alias("timestamp"))

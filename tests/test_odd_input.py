@@ -7,12 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cellspark.cache.memory import MemoryCache
 from cellspark.cache.parquet import ParquetCache
 from cellspark.jobs import cache, layout, stats, tables
 from cellspark.operators import convert
 from cellspark.operators import records as record_checks
 from cellspark.operators.stats import heavy_hitters
-from cellspark.sources import records, text
+from cellspark.sources import records, registry, text
+from cellspark.streaming import sinks
 from cellspark.work import fresh_dir, list_children
 
 
@@ -124,3 +126,41 @@ def test_jobs_without_other_tests(spark, sf001):
     assert layout.coalesce_output(spark, sf001).exceptAll(cells).count() == 0
     wide = spark.range(9000).select(F.lit("r").alias("row_key"), F.lit("f").alias("family"), F.col("id").cast("string").alias("qualifier"), F.lit(1).alias("ts"), F.lit(1).alias("seq"), F.lit(b"v").alias("value"))
     assert convert.from_row_form(convert.to_row_form(wide.union(wide))).count() == 9000
+
+
+def test_bulk_datasets_are_datasets_like_others(spark):
+    members = spark.createDataFrame([("42", 1), ("42", 2), ("0042", 1), ("a/b=c", 1)], "cache_key string, pos int")
+    rows = spark.createDataFrame([("42", 1, 7), ("42", 2, 8), ("0042", 1, 9)], "cache_key string, pos int, v int")
+    held = MemoryCache(spark)
+    held.append("42", [rows.where("v = 7")])
+    held.append_partitioned(members, rows)
+    assert {tuple(r) for r in held.sizes().collect()} == {("42", 3, 3), ("0042", 1, 1), ("a/b=c", 1, 0)}
+    assert set(held.get_all()) == {"42", "0042", "a/b=c"} and held.exists("a/b=c") and not held.exists("b")
+    assert [sorted(r.v for r in d.collect()) for d in held.get("42")] == [[7], [7, 8]]
+    folders = set(list_children(spark, held._bulk[0].path))
+    assert held.uncache("42") == 3 and not held.exists("42") and held.get("42") is None
+    assert len(folders - set(list_children(spark, held._bulk[0].path))) == 1
+    held.overwrite("0042", [rows])
+    assert [d.count() for d in held.get("0042")] == [3] and held.get("a/b=c")[0].count() == 0
+
+
+def test_sources_by_other_names(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"one\r\r\ntwo\n\nthree")
+    assert sorted(r.line for r in registry.load(spark, "Lines", {"path": str(tmp_path)}).collect()) == ["", "one\r", "three", "two"]
+    assert registry.load(spark, "text", {"path": str(tmp_path), "wholetext": "true"}).count() == 1
+    record = spark.createDataFrame([(b"k", b'{"q": "v"}', "t", 0, 1)], "key binary, value binary, topic string, partition int, offset long")
+    record.write.parquet(f"{tmp_path}/records")
+    assert [r.value for r in registry.load(spark, "records", {"path": f"{tmp_path}/records"}).collect()] == ["v"]
+    with pytest.raises(registry.LoaderNotFound, match="no_such_source"):
+        registry.load(spark, "no_such_source", {})
+
+
+def test_stream_tables_merge_few_batches(spark, tmp_path):
+    out = f"{tmp_path}/table"
+    for i in (0, 1, 2, 1, 2, 3, 4):  # two batches come again after a restart
+        batch = spark.createDataFrame([("a", (i, f"v{i}")), (f"k{i}", (0, "x"))], "k string, _w struct<n: int, v: string>")
+        sinks.upsert_batch(batch, out, i, ["k"], every=2)
+    now = sinks.read_winners(spark, out, ["k"])
+    assert {r.k: r["_w"].v for r in now.collect()} == {"a": "v4"} | {f"k{i}": "x" for i in range(5)}
+    assert {f.split("batch_id=")[1][0] for f in now.inputFiles()} >= {"3", "4"}
+    assert len(list_children(spark, f"{out}/whole")) == 2
