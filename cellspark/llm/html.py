@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 from typing import NamedTuple
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -39,6 +40,15 @@ class Page(NamedTuple):
     blocks: list[tuple[int, str, int]]
 
 
+def names(attributes: str) -> tuple[str, ...]:
+    """Words of the class, id, role and label among an element's attributes."""
+    return tuple(w.lower() for a in ATTRIBUTES.finditer(attributes) for w in WORD.findall(a[2] or a[3] or a[4] or a[1]))
+
+
+#: The pages of a site repeat their elements; only short attributes are remembered.
+known_names = lru_cache(maxsize=1 << 14)(names)
+
+
 def parse(page: str) -> Page:
     """Block elements of a page and their text; node 0 stands for the page itself.
 
@@ -99,10 +109,8 @@ def parse(page: str) -> Page:
                     cut = i
             if cut:
                 del stack[cut:]
-            words: list[str] = []
-            for a in ATTRIBUTES.finditer(m[3]) if m[3] else ():
-                words += [w.lower() for w in WORD.findall(a[2] or a[3] or a[4] or a[1])]
-            nodes.append(Node(stack[-1], tag, tuple(words)))
+            words = () if not m[3] else known_names(m[3]) if len(m[3]) < 200 else names(m[3])
+            nodes.append(Node(stack[-1], tag, words))
             if tag not in EMPTY:
                 stack.append(len(nodes) - 1)
         elif tag in SILENT:
