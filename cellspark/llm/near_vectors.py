@@ -23,6 +23,7 @@ from cellspark.llm.vectors import matrix, whole_vectors
 SAMPLE, LISTS, SUBSPACES, CODEWORDS = 10_000, 256, 8, 64
 BLOCK = 4096
 EDGE = 1e-7
+ROUNDING = 1e-4
 
 
 def centres(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -65,13 +66,17 @@ class Quantiser(NamedTuple):
         return np.nonzero(d - d[np.arange(len(x)), near][:, None] <= 2 * apart * (radius + EDGE) + EDGE)
 
     def distances(self, x: np.ndarray, of_list: int, codes: np.ndarray) -> np.ndarray:
-        """Distance of every row of x to every coded vector of a list, from tables per subspace."""
+        """Squared distance of every coded vector of a list to every row of x, from tables per subspace.
+
+        Vectors have length one, so single precision is exact to within ROUNDING. A codeword's distances to all
+        rows lie side by side, and one lookup copies them all.
+        """
         rest = x - self.lists[of_list]
-        total = np.zeros((len(x), len(codes)))
+        total = np.zeros((len(codes), len(x)), np.float32)
         for p, w, c in zip(self.subspaces, self.words, codes.T, strict=True):
-            table = ((rest[:, None, p] - w) ** 2).sum(2)
-            total += table[:, c]
-        return np.sqrt(total)
+            table = (w**2).sum(1)[:, None] + (rest[:, p] ** 2).sum(1) - 2 * w @ rest[:, p].T
+            total += table.astype(np.float32)[c]
+        return total
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -150,10 +155,10 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         if left.num_rows and right.num_rows:
             y, x = units(left.column("embedding")), units(right.column("embedding"))
             codes = np.frombuffer(b"".join(left.column("codes").to_pylist()), np.uint8).reshape(len(y), -1)
-            limit = left.column("error").to_numpy() + radius + EDGE
+            limit = ((left.column("error").to_numpy() + radius + EDGE) ** 2 + ROUNDING).astype(np.float32)[:, None]
             mine, theirs = left.column("first").to_numpy(), right.column("first").to_numpy()
             for at in range(0, len(x), 128):
-                i, j = np.nonzero(coder.distances(x[at : at + 128], key[0].as_py(), codes) <= limit)
+                j, i = np.nonzero(coder.distances(x[at : at + 128], key[0].as_py(), codes) <= limit)
                 for k in range(0, len(i), 1 << 16):
                     a, b = i[k : k + (1 << 16)] + at, j[k : k + (1 << 16)]
                     link = (np.einsum("ij,ij->i", x[a], y[b]) >= threshold) & (theirs[a] != mine[b])
