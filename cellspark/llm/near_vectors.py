@@ -2,10 +2,12 @@
 
 Vectors of length one lie in coarse lists around trained centres. Inside a list each is coded by the
 nearest codeword of its residual in every subspace, and the code's own error is kept. A vector probes
-every list that can hold a partner: by the triangle inequality, a list is left out only if no vector
-in it is close enough. There, distances come from tables of the vector's distances to all codewords;
-a row stays if its table distance is within the limit plus its code's error. What stays is compared
-by exact cosine. The bounds hold for any codebook, so training on a sample affects speed alone.
+every list that a partner is likely to lie in: partners differ from it in a direction of their own,
+and a list is left out only if that direction would have to lean towards it by more than SPREAD
+standard deviations of a random one. So a partner right at the threshold is missed about once in a
+thousand times, closer ones less often, and in ten dimensions or fewer none is. In a list, distances
+come from tables of the vector's distances to all codewords; a row stays if its table distance is
+within the limit plus its code's error, which loses no partner. What stays is compared by exact cosine.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from cellspark.llm.components import connected_components
 from cellspark.llm.vectors import matrix, whole_vectors
 
-SAMPLE, LISTS, SUBSPACES, CODEWORDS = 10_000, 256, 8, 64
+SAMPLE, LISTS, SUBSPACES, CODEWORDS = 10_000, 1024, 8, 64
+SPREAD = 3.0
 BLOCK = 4096
 EDGE = 1e-7
 ROUNDING = 1e-4
@@ -58,12 +61,20 @@ class Quantiser(NamedTuple):
         error = sum(((rest[:, p] - w[c]) ** 2).sum(1) for p, w, c in zip(self.subspaces, self.words, codes.T, strict=True))
         return near, codes.astype(np.uint8), np.sqrt(error)
 
-    def probes(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, list) such that the list's cell reaches within `radius` of the row."""
-        d = np.maximum(0, (x**2).sum(1)[:, None] + (self.lists**2).sum(1) - 2 * x @ self.lists.T)
-        near = np.argmin(d, axis=1)
-        apart = np.sqrt(((self.lists[near][:, None] - self.lists) ** 2).sum(2))
-        return np.nonzero(d - d[np.arange(len(x)), near][:, None] <= 2 * apart * (radius + EDGE) + EDGE)
+    def probes(self, x: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, list) such that a vector with a cosine of `threshold` or more to the row may be in the list.
+
+        Such a vector is the row turned by some angle. It falls into a list if turning brings it nearer to that
+        list's centre than to the row's own; the turn that does most for it is looked at.
+        """
+        square, dot = (self.lists**2).sum(1), x @ self.lists.T
+        near = np.argmin(square - 2 * dot, axis=1)
+        behind = (square - square[near][:, None]) / 2
+        ahead = dot - np.take_along_axis(dot, near[:, None], 1)
+        apart = np.sqrt(np.maximum(0, square + square[:, None] - 2 * self.lists @ self.lists.T))[near]
+        aside = apart * min(1.0, SPREAD / max(1, x.shape[1] - 1) ** 0.5)
+        turn = np.clip(np.arctan2(aside, ahead), 0, np.arccos(threshold))
+        return np.nonzero(ahead * np.cos(turn) + aside * np.sin(turn) >= behind - EDGE)
 
     def distances(self, x: np.ndarray, of_list: int, codes: np.ndarray) -> np.ndarray:
         """Squared distance of every coded vector of a list to every row of x, from tables per subspace.
@@ -102,7 +113,9 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     """
     length = F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v)
     valid = whole_vectors(rows.select(F.col("vec_id").cast("long"), "embedding")).where("vec_id is not null").where((length > 0) & (length < float("inf")))
-    same = F.transform("embedding", lambda v: v + F.lit(0.0))
+    single = "array<float>" in rows.schema["embedding"].dataType.simpleString()
+    kind = "array<float>" if single else "array<double>"  # single precision is sent as such
+    same = F.transform(F.col("embedding").cast("array<double>"), lambda v: v + F.lit(0.0)).cast(kind)
     classes = valid.groupBy(same.alias("embedding")).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     classes = classes.select(F.xxhash64("embedding").alias("id"), "embedding", "first", "copies").checkpoint()
     n, width = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -116,7 +129,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         return x / np.linalg.norm(x, axis=1)[:, None]
 
     sample = classes.orderBy("id").limit(SAMPLE).select("embedding").toArrow()
-    coder = Quantiser.train(units(sample.column("embedding")), max(1, min(LISTS, int(n**0.5 / 4))))
+    coder = Quantiser.train(units(sample.column("embedding")), max(1, min(LISTS, int(2 * n**0.5))))
     n_lists = len(coder.lists)
 
     def index(batches):
@@ -129,11 +142,11 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         for b in batches:
             for at in range(0, b.num_rows, 1024):
                 part = b.slice(at, 1024)
-                row, of = coder.probes(units(part.column("embedding")), radius)
+                row, of = coder.probes(units(part.column("embedding")), threshold)
                 t = part.select(["first", "copies", "embedding"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(of), *t.columns], names=["list", "first", "copies", "embedding"])
 
-    kept = "list long, first long, copies long, embedding array<double>"
+    kept = f"list long, first long, copies long, embedding {kind}"
     indexed = classes.mapInArrow(index, kept + ", codes binary, error double")
     probing = classes.mapInArrow(probe, kept)
 
@@ -178,8 +191,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     members = valid.select("vec_id", same.alias("embedding")).join(by_class, "embedding").select("vec_id", "first", "n_links", F.xxhash64("embedding").alias("vector")).checkpoint()
     edges = found.where("id != root").select("id", "root").union(members.where("vec_id != first").select("first", "vec_id"))
     groups = connected_components(edges).withColumnRenamed("id", "vec_id")
-    vector = F.xxhash64(F.transform(F.col("embedding").cast("array<double>"), lambda v: v + F.lit(0.0)))
     linked = members.select("vec_id", "vector", "n_links").distinct()
-    out = out.select("vec_id", vector.alias("vector")).join(linked, ["vec_id", "vector"], "left").join(groups, "vec_id", "left")
+    out = out.select("vec_id", F.xxhash64(same).alias("vector")).join(linked, ["vec_id", "vector"], "left").join(groups, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))

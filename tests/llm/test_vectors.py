@@ -45,6 +45,20 @@ def test_links_and_components(spark, monkeypatch, block):
     assert near.near_vectors(table.limit(0)).count() == 0
 
 
+def test_recall_at_the_threshold_in_many_dimensions(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1500, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(1)[:, None] * x
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    x = np.concatenate([x, 0.905 * x + (1 - 0.905**2) ** 0.5 * aside]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near.near_vectors(table).collect()}
+    assert sum(n for n, _ in got.values()) >= 0.99 * 3000
+    assert all(n <= 1 and c % 1500 == i % 1500 for i, (n, c) in got.items())
+
+
 @pytest.mark.parametrize("block", [65536, 64])
 def test_top_scores_are_exact(spark, monkeypatch, block):
     monkeypatch.setattr(top, "BLOCK_ROWS", block)
