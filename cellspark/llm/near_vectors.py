@@ -129,7 +129,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         return x / np.linalg.norm(x, axis=1)[:, None]
 
     sample = classes.orderBy("id").limit(SAMPLE).select("embedding").toArrow()
-    coder = Quantiser.train(units(sample.column("embedding")), max(1, min(LISTS, int(2 * n**0.5))))
+    coder = Quantiser.train(units(sample.column("embedding")), max(1, min(LISTS, int(n**0.5))))
     n_lists = len(coder.lists)
 
     def index(batches):
