@@ -219,7 +219,10 @@ def main_texts(pages: list[str], model: ContentModel) -> list[str]:
 
 def train_on(pages: DataFrame, sample: int = SAMPLE) -> ContentModel:
     """A model whose training pages hold texts of at most `sample` of the given pages."""
-    rows = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").select(F.substring("html", 1, 20000)).limit(sample).collect()
+    place = F.xxhash64("page_id")
+    pages = pages.where("html is not null")
+    last = pages.select(place.alias("place")).orderBy("place").limit(sample).agg(F.max("place")).first()[0]  # tasks send numbers, not pages
+    rows = pages.where(place <= F.lit(last)).select(F.substring("html", 1, 20000)).limit(sample).collect()
     texts = [text for r in rows for _, text, _ in parse(r[0]).blocks]
     return train(sorted(set(texts)))
 
