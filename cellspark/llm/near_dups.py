@@ -1,6 +1,6 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
-A document's set holds its distinct three-word shingles (A-Z in lower case). Documents are linked
+A document's set holds its distinct shingles, runs of a given number of words (A-Z in lower case). Documents are linked
 if their sets overlap by at least the threshold (intersection over union).
 
 1. Documents with equal sets form a class, which its smallest id stands for from here on.
@@ -39,18 +39,17 @@ FACTORS = _draw.integers(1, 2**31, TREES * DEPTH).astype(np.uint32) * np.uint32(
 SHIFTS = _draw.integers(0, 2**32, TREES * DEPTH).astype(np.uint32)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all documents, one after the other in ascending order, and their numbers."""
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of `length` words of all documents, one after the other in ascending order, and their numbers."""
     w = words(data, offsets, LOWER_BYTES)
     count = np.diff(w.first)
-    shingles = np.where(count > 0, np.maximum(count - 2, 1), 0)
+    shingles = np.where(count > 0, np.maximum(count - length + 1, 1), 0)
     doc = np.repeat(np.arange(len(count)), shingles)
     h = np.zeros(len(doc), np.uint64)
     ends = np.cumsum(shingles)
-    long = count > 2
-    threes = sequences(w.hashes, 3)
-    h[np.repeat(long, shingles)] = threes[ragged(w.first[:-1][long], shingles[long])]
-    for n in (1, 2):  # too short for a shingle: the whole text is one
+    long = count >= length
+    h[np.repeat(long, shingles)] = sequences(w.hashes, length)[ragged(w.first[:-1][long], shingles[long])]
+    for n in range(1, length):  # too short for a shingle: the whole text is one
         own = np.flatnonzero(count == n)
         h[ends[own] - 1] = mix(sequences(w.hashes, n)[w.first[:-1][own]] + np.uint64(n))
     key = np.unique((doc.astype(np.uint64) << SHINGLE_BITS) | (h >> DOC_BITS))
@@ -78,29 +77,35 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def _document_slices(batches: Iterator[pa.RecordBatch]):
+def _document_slices(batches: Iterator[pa.RecordBatch], length: int):
     for batch in batches:
         text = pc.fill_null(batch.column("text"), b"")
         offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
         buffer = text.buffers()[2]
         data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
         for i, j in slices(offsets):
-            yield batch.column("doc_id").slice(i, j - i), *shingle_sets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            yield batch.column("doc_id").slice(i, j - i), *shingle_sets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], length)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, shingles, sizes in _document_slices(batches):
-        total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (shingles, mix(shingles ^ np.uint64(0x5555)))]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        one, two = (pa.array((t[ends[1:]] - t[ends[:-1]]).view(np.int64)) for t in total)
-        rows = signatures(shingles, sizes)
-        yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), one, two, _binary(rows, np.full(len(sizes), rows.shape[1] * 2))], names=["doc_id", "n_shingles", "set1", "set2", "signature"])
+def _signed(length: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, shingles, sizes in _document_slices(batches, length):
+            total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (shingles, mix(shingles ^ np.uint64(0x5555)))]
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            one, two = (pa.array((t[ends[1:]] - t[ends[:-1]]).view(np.int64)) for t in total)
+            rows = signatures(shingles, sizes)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), one, two, _binary(rows, np.full(len(sizes), rows.shape[1] * 2))], names=["doc_id", "n_shingles", "set1", "set2", "signature"])
 
+    return sign
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, shingles, sizes in _document_slices(batches):
-        keys = shingles.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        yield pa.RecordBatch.from_arrays([ids, _binary(keys, sizes * KEY_BYTES)], names=["id", "shingles"])
+
+def _sets(length: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, shingles, sizes in _document_slices(batches, length):
+            keys = shingles.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+            yield pa.RecordBatch.from_arrays([ids, _binary(keys, sizes * KEY_BYTES)], names=["id", "shingles"])
+
+    return pack
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
@@ -163,23 +168,23 @@ def _linked(percent: int):
     return count
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest id reachable over links) and kept (it is that id).
 
     `docs` has doc_id and text. Two documents are linked if their sets' intersection is at least
-    `percent` hundredths of their union. A text of one or two words has itself as its only shingle; a
-    null text, or one without words, has none and is linked with nothing. Rows with the same doc_id
+    `percent` hundredths of their union; a shingle has `length` words. A shorter text has itself as its
+    only shingle; a null text, or one without words, has none and is linked with nothing. Rows with the same doc_id
     count as one document if their sets are equal and otherwise may link it to several groups, which then
     are one. A document without an id is linked with nothing and kept. An empty table gives an empty
     result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    signed = texts.mapInArrow(_signed, "doc_id long, n_shingles long, set1 long, set2 long, signature binary").checkpoint()
+    signed = texts.mapInArrow(_signed(length), "doc_id long, n_shingles long, set1 long, set2 long, signature binary").checkpoint()
     full = signed.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("set1", "set2").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     likely = _with_both(candidate_pairs(classes.select("id", "signature")), classes.select("id", "signature"), "signature").mapInArrow(_likely(percent / 100), "a long, b long").checkpoint()
     ends = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
+    sets = texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets(length), "id long, shingles binary")
     links = _with_both(likely, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")
     members = full.select("doc_id", "set1", "set2").join(classes.select("set1", "set2", "id"), ["set1", "set2"])
     copies = members.where("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))

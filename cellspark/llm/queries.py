@@ -53,7 +53,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
-    return near_dups.near_duplicates(_table(spark, root, "documents"), 85)
+    return near_dups.near_duplicates(_table(spark, root, "documents"), 85, 3)
 
 
 def best_vectors(spark: SparkSession, root: str) -> DataFrame:
