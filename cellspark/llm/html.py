@@ -12,6 +12,8 @@ ATTRIBUTES = re.compile(r"\b(class|id|role|aria-label|hidden|itemprop)\b(?:\s*=\
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is no text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "select", "textarea", "title", "audio", "video"}
+#: Elements whose content holds no tags: it ends at the next closing tag of the same name.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title")}
 #: Elements that start a block; all others are part of the line they stand in.
 BLOCKS = set(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -75,8 +77,13 @@ def parse(page: str) -> Page:
         if links:
             linked += len(text.strip())
 
-    for m in TOKEN.finditer(page):
+    tokens = TOKEN.finditer(page)
+    while m := next(tokens, None):
         tag = m[2].lower() if m[2] else None
+        if tag in RAW_END and not m[1] and not m[3].endswith("/"):
+            end = RAW_END[tag].search(page, m.end())
+            if end:
+                tokens = TOKEN.finditer(page, end.start())
         if silent:
             if tag == silent and m[1] or silent == "head" and tag == "body":
                 silent = None

@@ -40,6 +40,12 @@ def test_pages_of_the_table_and_others(spark, sf001):
     assert right >= 170
 
 
+def test_scripts_hold_no_tags():
+    for raw in ("<script>for(i=0;i<n;i++){a[i]=0}</script>", "<SCRIPT>if(a<b)c='<!--'</Script >", "<style>/* it's <b */</style>", "<textarea>x <y</textarea>", "<noscript><style>a<b</style></noscript>"):
+        page = parse(f"<body><p>before</p>{raw}<p>after</p><script>x()</script><p>end</p></body>")
+        assert [t for _, t, _ in page.blocks] == ["before", "after", "end"], raw
+
+
 def test_messages_give_exact_marginals():
     tree = parse("<div><p>a<p>b</div><ul><li>c</ul>")
     rng = np.random.default_rng(2)
