@@ -10,10 +10,15 @@ if their sets overlap by at least the threshold (intersection over union).
    follows how crowded a region is and the number of candidates stays in proportion to the classes.
 3. Candidates whose whole signatures already rule the threshold out are dropped; all others are
    counted exactly, on full sets, and the links found make up components.
+4. Regions that were too large to compare all pairs make up families, such as pages of one template.
+   If a family is not one component by then, its full sets are compared block by block, every one with
+   every other of a size that the threshold allows. Only which components touch leaves a block, so the
+   rows stay few however many links a family has.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellspark.llm.components import connected_components
-from cellspark.llm.rounds import mix, ragged, slices
+from cellspark.llm.rounds import blob, mix, ragged, slices
 from cellspark.llm.words import LOWER_BYTES, sequences, words
 
 TREES, DEPTH = 16, 8
@@ -32,6 +37,8 @@ LEVELS, SMALL_REGION = (3, 5, 8), 12
 #: Standard errors by which a signature may fall short of the threshold.
 SLACK = 4.0
 KEY_BYTES = 5
+#: Documents and shingles of a family's part, about; two parts are compared at a time, in steps of so many shingles.
+PART_DOCS, PART_SHINGLES, STEP = 512, 1 << 19, 4096
 #: Of 64 bits, those that tell the documents of a slice apart, and those left for shingles.
 DOC_BITS, SHINGLE_BITS = np.uint64(16), np.uint64(48)
 _draw = np.random.default_rng(23)
@@ -108,11 +115,12 @@ def _sets(length: int):
     return pack
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct (a, b), a < b, of classes (id, signature) that share a region of some tree."""
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct (a, b), a < b, of classes (id, signature) that share a region of some tree; and (id, least) of
+    members of regions past the first level that are too large for all pairs."""
     trees = F.explode(F.array(*(F.struct(F.lit(t).alias("tree"), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH).alias("label")) for t in range(TREES))))
     rest = classes.select("id", trees.alias("t")).select("id", "t.*")
-    found = []
+    found, crowded = [], []
     for depth in LEVELS:
         rest = rest.withColumn("region", F.xxhash64("tree", F.substring("label", 1, 2 * depth)))
         regions = rest.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.min_by("id", F.xxhash64("id", "region")).alias("other")).where("n > 1")
@@ -123,11 +131,66 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
         rest = members.where(F.col("n") > SMALL_REGION)
         for anchor in ("least", "other"):
             found.append(rest.select(F.least("id", anchor).alias("a"), F.greatest("id", anchor).alias("b")))
+        crowded.append(rest.select("id", "least"))
         rest = rest.select("id", "tree", "label")
     pairs = found[0]
     for f in found[1:]:
         pairs = pairs.union(f)
-    return pairs.where("a < b").distinct()
+    return pairs.where("a < b").distinct(), crowded[1].distinct()  # deeper regions lie within these
+
+
+def _touching(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        sides = []
+        own = table.column("own").to_numpy()
+        for side in (own <= 0, own >= 0):
+            part = table.filter(pa.array(side))
+            data, ends = blob(part.column("shingles"))
+            wide = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+            wide[:, :KEY_BYTES] = data.reshape(-1, KEY_BYTES)
+            size = np.diff(ends) // KEY_BYTES
+            sides.append((wide.view(np.uint64).ravel(), np.repeat(np.arange(len(size)), size), size, part.column("component").to_numpy()))
+        (a_keys, a_doc, a_size, a), (b_keys, b_doc, b_size, b) = sides
+        shared = np.intersect1d(a_keys, b_keys)
+        both = np.zeros((len(a), len(b)), np.float32)
+        places = []
+        for keys, doc in ((a_keys, a_doc), (b_keys, b_doc)):
+            place = np.searchsorted(shared, keys)
+            known = np.flatnonzero(shared[np.minimum(place, len(shared) - 1)] == keys) if len(shared) else place[:0]
+            known = known[np.argsort(place[known], kind="stable")]
+            places.append((place[known], doc[known]))
+        for at in range(0, len(shared), STEP):
+            held = []
+            for (place, doc), n in zip(places, both.shape, strict=True):
+                i, j = np.searchsorted(place, (at, at + STEP))
+                has = np.zeros((n, STEP), np.float32)
+                has[doc[i:j], place[i:j] - at] = 1
+                held.append(has)
+            both += held[0] @ held[1].T
+        i, j = np.nonzero(100.0 * both >= percent * (a_size[:, None] + b_size[None] - both.astype(float)))
+        links = np.stack([np.minimum(a[i], b[j]), np.maximum(a[i], b[j])])
+        links = np.unique(links[:, links[0] < links[1]], axis=1)
+        return pa.table({"a": links[0], "b": links[1]})
+
+    return compare
+
+
+def touching_components(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of components with linked documents among `members` (id, family, component, shingles).
+
+    Sizes are cut into bands so wide that linked documents lie in the same or in neighbouring ones.
+    """
+    width = 1e-6 - 1.0001 * math.log(percent / 100)
+    size = F.length("shingles") / KEY_BYTES
+    members = members.withColumns({"size": size, "band": F.floor(F.log(size) / width)}).checkpoint()
+    parts = F.ceil(F.greatest(F.count("*") / PART_DOCS, F.sum("size") / PART_SHINGLES))
+    bands = members.groupBy("family", "band").agg(parts.alias("parts"))
+    near = bands.select("family", F.col("band").alias("other_band"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other_part"))
+    here = bands.select("family", "band", "parts", F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))).alias("other_band")).join(near, ["family", "other_band"])
+    rows = members.join(here, ["family", "band"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    one, two = F.struct("band", "part"), F.struct(F.col("other_band").alias("band"), F.col("other_part").alias("part"))
+    rows = rows.select("family", F.least(one, two).alias("low"), F.greatest(one, two).alias("high"), F.when(one < two, -1).when(one > two, 1).otherwise(0).alias("own"), "component", "shingles")
+    return rows.groupBy("family", "low", "high").applyInArrow(_touching(percent), "a long, b long")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
@@ -182,13 +245,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -> Data
     signed = texts.mapInArrow(_signed(length), "doc_id long, n_shingles long, set1 long, set2 long, signature binary").checkpoint()
     full = signed.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("set1", "set2").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    likely = _with_both(candidate_pairs(classes.select("id", "signature")), classes.select("id", "signature"), "signature").mapInArrow(_likely(percent / 100), "a long, b long").checkpoint()
-    ends = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets(length), "id long, shingles binary")
-    links = _with_both(likely, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")
+    pairs, crowded = candidate_pairs(classes.select("id", "signature"))
+    likely = _with_both(pairs, classes.select("id", "signature"), "signature").mapInArrow(_likely(percent / 100), "a long, b long").checkpoint()
+
+    def sets(ids: DataFrame) -> DataFrame:
+        return texts.join(ids.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(length), "id long, shingles binary")
+
+    ends = likely.select("a").union(likely.select("b")).distinct()
+    links = _with_both(likely, sets(ends), "shingles").mapInArrow(_linked(percent), "a long, b long")
     members = full.select("doc_id", "set1", "set2").join(classes.select("set1", "set2", "id"), ["set1", "set2"])
     copies = members.where("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
     found = connected_components(links.union(copies))
+    if not crowded.isEmpty():
+        families = connected_components(crowded).withColumnRenamed("component", "family")
+        families = families.union(families.select("family", "family").distinct())
+        families = families.join(found, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
+        split = families.groupBy("family").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        families = families.join(split, "family", "left_semi").checkpoint()
+        members = sets(families.select("id")).where("length(shingles) > 0").join(families, "id")
+        found = connected_components(touching_components(members, percent).union(found.select("component", "id")))
     out = signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
