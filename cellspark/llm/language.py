@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellspark.llm.rounds import slices
+from cellspark.llm.rounds import blob, slices
 
 UNKNOWN = "und"
 FEATURES = 4096
-#: Labelled documents that the classifiers are fitted on, about, and bytes used of each.
-SAMPLE, SAMPLE_BYTES = 3000, 4096
+#: Labelled documents that the classifiers are fitted on, about.
+SAMPLE = 3000
 #: Below this share of the probability that both share, the better of two languages is no clear winner.
 CLEAR = 0.6
 
@@ -79,6 +79,18 @@ class LanguageModel(NamedTuple):
         return best, top[:, 0], close
 
 
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gram frequencies of whole texts in place of the texts, as half-precision numbers."""
+    for batch in batches:
+        data, offsets = blob(pa.chunked_array([batch.column("text")]))
+        for i, j in slices(offsets):
+            for k in range(i, j, 512):
+                m = min(j, k + 512)
+                found = gram_frequencies(data[offsets[k] : offsets[m]], offsets[k : m + 1] - offsets[k]).astype(np.float16)
+                rest = batch.select([c for c in batch.schema.names if c != "text"]).slice(k, m - k)
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array([row.tobytes() for row in found], pa.binary())], names=[*rest.schema.names, "grams"])
+
+
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """A model of the languages in `docs` (doc_id, text, lang), fitted on about `sample` documents, twice as many at most.
 
@@ -94,15 +106,15 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, sample / len(languages) / n).otherwise(share)
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.col("lang")), 11) / F.lit(float(2**53))
-    picked = docs.where(place < share).select("lang", F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text"))
-    rows = picked.limit(2 * sample).collect()
+    text = F.col("text").cast("binary").alias("text")
+    picked = docs.where(place < share).select("lang", text)
+    rows = picked.mapInArrow(_grams, "lang string, grams binary").limit(2 * sample).collect()
     if len({r.lang for r in rows}) < len(languages):  # few documents: a language may have been missed
-        rows += docs.dropDuplicates(["lang"]).select("lang", F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text")).collect()
+        rows += docs.dropDuplicates(["lang"]).select("lang", text).mapInArrow(_grams, "lang string, grams binary").collect()
     labels = [languages.index(r.lang) for r in rows]
     x = np.ones((len(rows), FEATURES + 1), np.float32)
-    for at in range(0, len(rows), 64):
-        texts = [bytes(r.text) for r in rows[at : at + 64]]
-        x[at : at + 64, :-1] = gram_frequencies(np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
+    for i, r in enumerate(rows):
+        x[i, :-1] = np.frombuffer(r.grams, np.float16)
     del rows
     code = codewords(len(languages))
     target = code[np.array(labels)].astype(np.float32)

@@ -22,6 +22,14 @@ def test_held_out_accuracy(spark, sf001):
     assert train(docs.limit(0)) is None and identify(odd, None).where("lang_pred = 'und'").count() == 4
 
 
+def test_training_reads_whole_texts(spark):
+    opening = "the same words open every document " * 150
+    own = {"de": "der hund und die katze sind nicht im haus ", "fr": "le chien et le chat ne sont pas dans la maison "}
+    docs = spark.createDataFrame([(i, opening + own[lang] * 150, lang) for i, lang in enumerate(["de", "fr"] * 20)], "doc_id long, text string, lang string")
+    got = identify(spark.createDataFrame(list(own.items()), "lang string, text string"), train(docs)).collect()
+    assert all(r.lang == r.lang_pred and r.score > 0.6 for r in got)
+
+
 def test_codewords_stay_apart():
     for n in (2, 3, 5, 9, 40):
         code = codewords(n)
