@@ -3,7 +3,8 @@
 Every language has a codeword of bits. One binary classifier per bit, over the frequencies of hashed
 three-byte grams, tells how likely a text has that bit set. Decoding adds, for every language, the
 logistic loss of its codeword's bits and takes the least; a single wrong classifier then rarely
-changes the answer. A text whose best two languages are nearly level is flagged as ambiguous.
+changes the answer. A text whose best two languages are nearly level is flagged as ambiguous. One
+that is far from all codewords is in none of the languages.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ FEATURES = 4096
 SAMPLE = 3000
 #: Below this share of the probability that both share, the better of two languages is no clear winner.
 CLEAR = 0.6
+#: Bytes from which a text can be told to be in no known language; shorter ones may be far from all codewords by chance.
+TELLING = 64
 
 #: Letters keep their lower case, bytes of other characters stay, all else is one space.
 FOLD = np.full(256, 32, np.uint32)
@@ -66,17 +69,23 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
+    #: Loss above which a text is in none of the languages.
+    limit: float = np.inf
 
-    def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place of the best language, its probability among all, and whether a second one is close."""
+    def loss(self, features: np.ndarray) -> np.ndarray:
+        """Logistic loss of every text (row) for every language's codeword."""
         margin = features @ self.weights[:-1] + self.weights[-1]
-        loss = np.stack([np.logaddexp(0, -margin * word).sum(axis=1) for word in self.code], axis=1)
+        return np.stack([np.logaddexp(0, -margin * word).sum(axis=1) for word in self.code], axis=1)
+
+    def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Place of the best language, its probability among all, whether a second one is close, and whether all are far."""
+        loss = self.loss(features)
         p = np.exp(loss.min(axis=1, keepdims=True) - loss)
         p /= p.sum(axis=1, keepdims=True)
         best = p.argmax(axis=1)
         top = np.sort(p, axis=1)[:, ::-1]
         close = top[:, 0] < CLEAR * top[:, :2].sum(axis=1)
-        return best, top[:, 0], close
+        return best, top[:, 0], close, loss.min(axis=1) > self.limit
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +104,9 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """A model of the languages in `docs` (doc_id, text, lang), fitted on about `sample` documents, twice as many at most.
 
     Each language gives an equal share, as far as it has documents, picked by a hash of the id. Rows
-    without a text, language or id are not used; None if no row is left.
+    without a text, language or id are not used; None if no row is left. A fifth as many further documents
+    set the limit for texts in no known language: half-way from the loss that 99 % of their beginnings
+    stay under to the loss of a text that tells nothing.
     """
     docs = docs.where("text is not null and lang is not null and doc_id is not null")
     counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
@@ -104,11 +115,13 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
         return None
     share = F.lit(0.0)
     for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, sample / len(languages) / n).otherwise(share)
+        share = F.when(F.col("lang") == lang, min(sample / len(languages) / n, 1 / 1.2)).otherwise(share)
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.col("lang")), 11) / F.lit(float(2**53))
     text = F.col("text").cast("binary").alias("text")
     picked = docs.where(place < share).select("lang", text)
     rows = picked.mapInArrow(_grams, "lang string, grams binary").limit(2 * sample).collect()
+    others = docs.where((place >= share) & (place < 1.2 * share) & (F.length(text) >= TELLING)).select(F.substring(text, 1, TELLING).alias("text"))
+    others = [np.frombuffer(r.grams, np.float16) for r in others.mapInArrow(_grams, "grams binary").limit(sample).collect()]
     if len({r.lang for r in rows}) < len(languages):  # few documents: a language may have been missed
         rows += docs.dropDuplicates(["lang"]).select("lang", text).mapInArrow(_grams, "lang string, grams binary").collect()
     labels = [languages.index(r.lang) for r in rows]
@@ -124,13 +137,18 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
         slope = -x.T @ (share * target / (1 + np.exp(target * (x @ weights)))) + 1e-6 * weights
         speed = 0.9 * speed - 8.0 * slope
         weights = (weights + speed).astype(np.float32)
-    return LanguageModel(languages, code, weights)
+    model = LanguageModel(languages, code, weights)
+    if not others:
+        return model
+    usual = np.quantile(model.loss(np.stack(others).astype(np.float32)).min(axis=1), 0.99)
+    return model._replace(limit=float(max(usual, (usual + code.shape[1] * np.log(2)) / 2)))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """`docs` with lang_pred, score (0 to 1) and ambiguous, in place of any columns of these names.
 
-    A null text, one without a letter, and every text if there is no model, is `und` with score 0.
+    A null text, one without a letter, one in none of the model's languages, and every text if there is no
+    model, is `und` with score 0.
     """
     docs = docs.drop("lang_pred", "score", "ambiguous")
 
@@ -143,8 +161,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             for i, j in slices(offsets, 1 << 19):
                 for k in range(i, j, 512):
                     m = min(j, k + 512)
-                    best, score, close = model.predict(gram_frequencies(data[offsets[k] : offsets[m]], offsets[k : m + 1] - offsets[k]))
-                    known = batch.column("has_letter").slice(k, m - k)
+                    best, score, close, far = model.predict(gram_frequencies(data[offsets[k] : offsets[m]], offsets[k : m + 1] - offsets[k]))
+                    known = pc.and_(batch.column("has_letter").slice(k, m - k), pa.array(~far | (np.diff(offsets[k : m + 1]) < TELLING)))
                     lang = pc.if_else(known, pa.array(model.languages).take(pa.array(best)), UNKNOWN)
                     added = [lang, pc.if_else(known, pa.array(score.astype(float)), 0.0), pc.and_(known, pa.array(close))]
                     yield pa.RecordBatch.from_arrays([batch.column("row").slice(k, m - k), *added], names=["row", "lang_pred", "score", "ambiguous"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import random
+
 from pyspark.sql import functions as F
 
 from cellspark.llm.language import codewords, identify, is_held_out, train
@@ -22,6 +25,17 @@ def test_held_out_accuracy(spark, sf001):
     assert train(docs.limit(0)) is None and identify(odd, None).where("lang_pred = 'und'").count() == 4
 
 
+def test_other_languages_and_noise_are_unknown(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    noise = base64.b64encode(random.Random(4).randbytes(3000)).decode()  # made up for this test
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto. "
+    odd = spark.createDataFrame([(-1, noise), (-2, finnish * 3), (-3, "Der und die")], "doc_id long, text string")
+    short = docs.where("n_chars between 20 and 400").select("doc_id", "text")
+    got = {r.doc_id: r.lang_pred for r in identify(odd.union(short), train(docs)).collect()}
+    assert [got.pop(i) for i in (-1, -2, -3)] == ["und", "und", "de"]
+    assert len(got) > 50 and sum(lang == "und" for lang in got.values()) <= 0.01 * len(got)
+
+
 def test_training_reads_whole_texts(spark):
     opening = "the same words open every document " * 150
     own = {"de": "der hund und die katze sind nicht im haus ", "fr": "le chien et le chat ne sont pas dans la maison "}
