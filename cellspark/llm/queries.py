@@ -7,10 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellspark.llm import block_dedup, language, main_text, mixing, near_dups, near_vectors, packing, suffix_dedup, top_scores
+from cellspark.llm import (
+    block_dedup,
+    decontamination,
+    language,
+    main_text,
+    mixing,
+    near_dups,
+    near_vectors,
+    packing,
+    phrases,
+    suffix_dedup,
+    token_alignment,
+    top_scores,
+)
 from cellspark.llm.vectors import whole_vectors
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Vocabularies whose tokens are matched.
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +89,23 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.9."""
     return near_vectors.near_vectors(_table(spark, root, "embeddings"), 0.9)
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that occur together most strongly."""
+    return phrases.collocations(_table(spark, root, "documents").select("lang", "text"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of every document under two vocabularies match."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
+    return token_alignment.align_tokens(_table(spark, root, "documents"), *files)
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in ten consecutive words of a benchmark item, and a digest of those items."""
+    found = decontamination.find_benchmarks(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["n_words"])
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    found = found.select("row.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"))
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
