@@ -4,14 +4,16 @@ Only the longest windows are counted: every word of a piece of text opens one wi
 padded where the piece ends. A ROLLUP over the windows' columns then sums the counts of all their beginnings, which are
 the counts of all shorter phrases, so no phrase length needs a pass of its own.
 
-Tasks count their own windows first. Windows go to tasks by all words but the last; there, endings and beginnings that
-are too rare for any phrase are replaced by padding, which keeps every sum and leaves the ROLLUP few rows. The few
-beginnings that hold a large share of a sample's windows are spread over several tasks.
+Tasks count their own windows first and send them packed, dealt by all words but the last. Where a window's counts
+meet, endings and beginnings that are too rare for any phrase are replaced by padding, which keeps every sum and leaves
+the ROLLUP few rows. The few beginnings that hold a large share of a sample's windows are spread over several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellspark.llm.rounds import mix, ragged, slices
-from cellspark.llm.words import BYTES, words
+from cellspark.llm.rounds import mix, part_of, parts_of, ragged, slices
+from cellspark.llm.words import BASE, BYTES, words
 
 PIECE_ENDS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 LOWER = np.arange(256, dtype=np.uint8)
@@ -29,10 +31,13 @@ LETTER_VALUES = BYTES[LOWER]
 LETTER_VALUES[PIECE_ENDS] = 0
 ENDS_PIECE = np.isin(np.arange(256), PIECE_ENDS)
 #: Bytes of text whose windows are counted at once.
-COUNTED_BYTES = 24 << 20
-#: Sampled documents, share of their windows from which a beginning is spread, and tasks it is spread over.
-SAMPLE, HOT_SHARE, SPREAD = 20_000, 1 / 256, 64
+COUNTED_BYTES = 12 << 20
+#: Groups of windows per shuffle partition, which keeps a group small enough for a task's memory.
+GROUPS = 8
+#: Sampled documents, share of their windows from which a beginning is spread, and groups it is spread over.
+SAMPLE, HOT_SHARE, SPREAD = 2000, 1 / 256, 64
 UNKNOWN = "und"
+WINDOW = pa.schema([("head", pa.string()), ("last", pa.string()), ("n", pa.int64()), ("spread", pa.bool_())])
 
 
 def _strings(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
@@ -40,6 +45,15 @@ def _strings(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(data[ragged(start, size)])])
 
 
+class Windows(NamedTuple):
+    """Distinct windows of some texts: a hash of all words but the last, one of the last, occurrences, and the windows' text."""
+
+    head: np.ndarray
+    last: np.ndarray
+    n: np.ndarray
+    text: Callable[[np.ndarray], list[pa.Array]]
+
+
 class _Counter:
     """Words of many texts, until their windows are counted."""
 
@@ -56,66 +70,104 @@ class _Counter:
         found = words(data, offsets, LETTER_VALUES)
         if not len(found.start):
             return
-        lang = np.fromiter((self.langs.setdefault(x, len(self.langs)) for x in langs), np.int64, len(langs))
-        lang = np.repeat(lang, np.diff(found.first))
-        piece = np.cumsum(ENDS_PIECE[data])[found.start] + np.repeat(np.arange(len(langs)), np.diff(found.first))
+        count = np.diff(found.first)
+        lang = np.fromiter((self.langs.setdefault(x, len(self.langs)) for x in langs), np.int32, len(langs))
+        names = np.fromiter((zlib.crc32(x.encode()) for x in langs), np.uint64, len(langs))
+        piece = np.cumsum(ENDS_PIECE[data])[found.start] + np.repeat(np.arange(len(langs)), count)
         goes_on = np.append(piece[1:] == piece[:-1], False)
-        hashes = mix(found.hashes + lang.astype(np.uint64))
-        self.parts.append((hashes, goes_on, lang, found.start + self.size, found.end - found.start, LOWER[data]))
+        hashes = mix(found.hashes + np.repeat(names, count))
+        self.parts.append((hashes, goes_on, np.repeat(lang, count), (found.start + self.size).astype(np.int32), (found.end - found.start).astype(np.int32), LOWER[data]))
         self.size += len(data)
 
-    def windows(self) -> Iterator[pa.RecordBatch]:
+    def windows(self) -> Windows | None:
+        """The distinct windows of all texts added since the last call."""
         if not self.parts:
-            return
+            return None
         hashes, goes_on, lang, start, size, data = (np.concatenate(x) for x in zip(*self.parts, strict=True))
+        langs = pa.array([f"{x}\n" for x in self.langs])
+        self.clear()
         known, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         names = pa.concat_arrays([_strings(data, start[first], size[first]), pa.array([""])])
-        none = len(known)
-        columns, going, number = [word], goes_on, word
+        known = np.append(known, np.uint64(0))
+        columns, going, head = [word.astype(np.int32)], goes_on, hashes
         for k in range(1, self.longest):
-            follower = np.full(len(word), none)
-            follower[:-k] = np.where(going[:-k], word[k:], none)
-            _, number = np.unique(number * (none + 1) + follower, return_inverse=True)
-            going = going & np.append(goes_on[k:], np.zeros(k, bool))
+            follower = np.full(len(word), len(known) - 1, np.int32)
+            follower[:-k] = np.where(going[:-k], word[k:], len(known) - 1)
+            going = going & np.append(goes_on[k:], np.zeros(min(k, len(word)), bool))
             columns.append(follower)
-        _, first, n = np.unique(number, return_index=True, return_counts=True)
-        labels = pa.array([f"{x}\n" for x in self.langs])
-        for at in range(0, len(first), 1 << 16):
-            i = first[at : at + (1 << 16)]
-            *head, last = (names.take(pa.array(c[i])) for c in columns)
-            head = pc.binary_join_element_wise(labels.take(pa.array(lang[i])), pc.binary_join_element_wise(*head, " "), "")
-            yield pa.RecordBatch.from_arrays([head, last, pa.array(n[at : at + len(i)])], names=["head", "last", "n"])
-        self.clear()
-
-
-def _counted(longest: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter(longest)
-        for batch in batches:
-            text, langs = batch.column("text"), batch.column("lang").to_pylist()
-            offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
-            data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
-            for i, j in slices(offsets):
-                counter.add(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], langs[i:j])
-                if counter.size >= COUNTED_BYTES:
-                    yield from counter.windows()
-        yield from counter.windows()
-
-    return count
-
-
-def window_counts(docs: DataFrame, longest: int) -> DataFrame:
-    """Padded windows of `longest` words as head (language, newline, all words but the last), last and n, counted by tasks."""
-    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return texts.mapInArrow(_counted(longest), "head string, last string, n long")
-
-
-def _hot_heads(docs: DataFrame, longest: int) -> list[str]:
-    """Beginnings with a large share of the windows of sampled documents, at most 1 / HOT_SHARE."""
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    heads = window_counts(docs.sample(share, 5), longest).groupBy("head").agg(F.sum("n").alias("n"))
-    heads = heads.withColumn("all", F.sum("n").over(Window.partitionBy()))
-    return [r["head"] for r in heads.where(F.col("n") >= HOT_SHARE * F.col("all")).collect()]
+            if k < self.longest - 1:
+                head = mix(head * np.uint64(BASE) + known[follower])
+        _, first, n = np.unique(mix(head * np.uint64(BASE) + known[columns[-1]]), return_index=True, return_counts=True)
+        columns, lang = [c[first] for c in columns], lang[first]
+
+        def text(i: np.ndarray) -> list[pa.Array]:
+            *words_, last = (names.take(pa.array(c[i])) for c in columns)
+            return [pc.binary_join_element_wise(langs.take(pa.array(lang[i])), pc.binary_join_element_wise(*words_, " "), ""), last]
+
+        return Windows(head[first], known[columns[-1]], n, text)
+
+
+def _all_windows(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Windows]:
+    counter = _Counter(longest)
+    for batch in batches:
+        text, langs = batch.column("text"), batch.column("lang").to_pylist()
+        offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
+        data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+        for i, j in slices(offsets):
+            counter.add(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], langs[i:j])
+            if counter.size >= COUNTED_BYTES and (found := counter.windows()):
+                yield found
+    if found := counter.windows():
+        yield found
+
+
+def _packed(longest: int, groups: int, hot: list[int]):
+    spread = np.array(hot, np.int64).view(np.uint64)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for w in _all_windows(batches, longest):
+            is_hot = np.isin(w.head, spread)
+            key = w.head + np.where(is_hot, w.last % np.uint64(SPREAD), np.uint64(0))
+            group = part_of(mix(key), groups)
+            order = np.lexsort((w.head, group))
+            at = np.searchsorted(group[order], np.arange(groups + 1))
+            for g in np.flatnonzero(np.diff(at)):
+                i = order[at[g] : at[g + 1]]
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, WINDOW, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                    writer.write_batch(pa.record_batch([*w.text(i), pa.array(w.n[i]), pa.array(is_hot[i])], schema=WINDOW))
+                yield pa.RecordBatch.from_arrays([pa.array([g], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["part", "windows"])
+
+    return pack
+
+
+def _folded(least: int):
+    """Add up the windows of a group, with padding in place of what is too rare for a phrase."""
+
+    def fold(table: pa.Table) -> pa.Table:
+        whole = pa.concat_tables(pa.ipc.open_stream(w.as_buffer()).read_all() for w in table.column("windows").combine_chunks())
+        whole = whole.group_by(["head", "last"]).aggregate([("n", "sum"), ("spread", "any")])
+        heads = whole.column("head").combine_chunks().dictionary_encode()
+        place, n = heads.indices.to_numpy(), whole.column("n_sum").to_numpy()
+        rare = np.bincount(place, n) < least
+        rare[place[whole.column("spread_any").to_numpy()]] = False  # the rest of its windows are elsewhere
+        last = pc.if_else(pa.array((n < least) | rare[place]), "", whole.column("last"))
+        # a beginning without its last word, which padding replaces
+        short = pc.replace_substring_regex(heads.dictionary, r"[^ \n]*$", "")
+        head = pc.if_else(pa.array(rare), short, heads.dictionary).take(heads.indices)
+        return pa.table({"head": head, "last": last, "n": n}).group_by(["head", "last"]).aggregate([("n", "sum")]).rename_columns(["head", "last", "n"])
+
+    return fold
+
+
+def _hottest(longest: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for w in _all_windows(batches, longest):
+            heads, place = np.unique(w.head, return_inverse=True)
+            n = np.bincount(place, w.n)
+            yield pa.RecordBatch.from_arrays([pa.array(heads[n >= HOT_SHARE * n.sum()].view(np.int64))], names=["head"])
+
+    return find
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -123,23 +175,21 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     The row with a null phrase holds the number of all words of its language.
     """
-    spread = F.when(F.col("head").isin(_hot_heads(docs, longest)), F.pmod(F.xxhash64("last"), F.lit(SPREAD)) + 1).otherwise(0)
-    dealt = window_counts(docs, longest).withColumn("spread", spread).repartition("head", "spread")
-    whole = dealt.groupBy("head", "spread", "last").agg(F.sum("n").alias("n"))
-    whole = whole.withColumn("of_head", F.sum("n").over(Window.partitionBy("head", "spread")))
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    sample = texts.sample(min(1.0, SAMPLE / max(docs.count(), 1)), 5).coalesce(1)
+    hot = [r["head"] for r in sample.mapInArrow(_hottest(longest), "head long").distinct().collect()]
+    groups = GROUPS * parts_of(docs.sparkSession)
+    packed = texts.mapInArrow(_packed(longest, groups, hot), "part int, windows binary")
+    whole = packed.groupBy("part").applyInArrow(_folded(least), "head string, last string, n long")
     named = F.split(F.substring_index("head", "\n", -1), " ")
-    rare_head = (F.col("of_head") < least) & (F.col("spread") == 0)
-    columns = [named[k].alias(f"w{k}") for k in range(longest - 2)]
-    columns.append(F.when(rare_head, "").otherwise(named[longest - 2]).alias(f"w{longest - 2}"))
-    columns.append(F.when((F.col("n") < least) | rare_head, "").otherwise(F.col("last")).alias(f"w{longest - 1}"))
-    lang = F.expr("substring(head, 1, length(head) - length(substring_index(head, '\n', -1)) - 1)")
     names = [f"w{k}" for k in range(longest)]
-    rolled = whole.select(lang.alias("lang"), *columns, "n").rollup("lang", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
-    phrase = F.concat_ws(" ", *names)
+    lang = F.expr("substring(head, 1, length(head) - length(substring_index(head, '\n', -1)) - 1)")
+    rolled = whole.select(lang.alias("lang"), *(named[k].alias(w) for k, w in enumerate(names[:-1])), F.col("last").alias(names[-1]), "n")
+    rolled = rolled.rollup("lang", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
     complete = F.element_at(F.filter(F.array(*names), F.isnotnull), -1) != ""
     of_lang = F.col("level") == (1 << longest) - 1
     rolled = rolled.where(of_lang | ((F.col("level") < (1 << longest) - 1) & complete & (F.col("a") >= least)))
-    return rolled.select("lang", F.when(~of_lang, phrase).alias("phrase"), "a")
+    return rolled.select("lang", F.when(~of_lang, F.concat_ws(" ", *names)).alias("phrase"), "a")
 
 
 def _part(first: str, size: str):
