@@ -28,7 +28,9 @@ from cellspark.llm.rounds import ragged
 PIECE = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Bytes of text that are encoded at once.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
+#: Pieces given to the tokenizers at a time.
+ENCODED = 8192
 DOCUMENT = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string())])
 
 
@@ -56,16 +58,24 @@ class Tokenizers:
         # what is written for a token that is followed by another one of its side, and for a side's last one
         self.written = [f"{i}{end}" for last in "|;" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for end in (",", last)]
 
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each piece, which begins with a space, on both sides; empty where the tokens' bytes are not the piece's."""
-        a = [e.ids for e in self.first.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces, which begin with a space, and their numbers by piece, for both sides; none where the tokens' bytes are not the piece's."""
+        ids, sizes = ([], []), ([], [])
         space = [self.second.piece_to_id("▁")]  # which a text ends with; alone it would have no token
-        b = [ids or space for ids in self.second.encode([p[1:] for p in pieces], num_threads=1)]
-        for k, (piece, x, y) in enumerate(zip(pieces, a, b, strict=True)):
-            text = piece.encode()
-            if b"".join([self.bytes_a[i] for i in x]) != text or b"".join([self.bytes_b[i] for i in y]) != text:
-                a[k] = b[k] = []
-        return a, b
+        for at in range(0, len(pieces), ENCODED):
+            some = pieces[at : at + ENCODED]
+            a = [e.ids for e in self.first.encode_batch_fast(some, add_special_tokens=False)]
+            b = [found or space for found in self.second.encode([p[1:] for p in some], num_threads=1)]
+            for k, piece in enumerate(some):
+                text = piece.encode()
+                if b"".join([self.bytes_a[i] for i in a[k]]) != text or b"".join([self.bytes_b[i] for i in b[k]]) != text:
+                    a[k] = b[k] = []
+            for side, found in enumerate((a, b)):
+                ids[side].append(np.fromiter((i for x in found for i in x), np.int32))
+                sizes[side].append(np.fromiter(map(len, found), np.int64, len(found)))
+        empty = np.zeros(0, np.int64)
+        (ids_a, ids_b), (n_a, n_b) = ([np.concatenate([empty, *x]) for x in both] for both in (ids, sizes))
+        return ids_a, ids_b, n_a, n_b
 
 
 @lru_cache(maxsize=2)
@@ -90,9 +100,7 @@ class Aligned:
     """Groups and links of distinct pieces: numbers of each piece, its groups as text, and its links."""
 
     def __init__(self, both: Tokenizers, pieces: list[str]):
-        a, b = both.encode(pieces)
-        self.n_a, self.n_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
-        ids_a, ids_b = (np.fromiter((i for x in side for i in x), np.int64) for side in (a, b))
+        ids_a, ids_b, self.n_a, self.n_b = both.encode(pieces)
         self.valid = self.n_a > 0
         n = len(pieces)
         self.n_groups, self.n_links, self.text = np.zeros(n, np.int64), np.zeros(n, np.int64), [""] * n
