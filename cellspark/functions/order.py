@@ -25,3 +25,8 @@ def epoch_ms_ntz(ts) -> Column:
     """Milliseconds since 1970-01-01 of a timestamp without time zone, read as UTC."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+def epoch_day(ms: str) -> Column:
+    """UTC date of epoch milliseconds, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(ms) / 86_400_000).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellspark.operators import convert, versions
+from cellspark.operators import convert, history, versions
 from cellspark.plans import compaction
 from cellspark.sinks.export import by_folder, export_cells
 from cellspark.tables import COORDINATE, read_table
@@ -171,3 +171,31 @@ live AS (
 SELECT table_name, row_key, family, qualifier, ts, seq, value FROM live
 QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts DESC, seq DESC) <= max_versions
 """
+
+
+def change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Later puts that changed the value readers saw, with old and new value, numbered by cell as they arrived."""
+    return history.change_feed(read_table(spark, root, "cells"), read_table(spark, root, "mutations"))
+
+
+def growth_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, cells and value bytes of each table and family at the end of every month."""
+    return history.growth(read_table(spark, root, "cells"))
+
+
+GROWTH_HISTORY_SQL = """
+WITH v AS (SELECT *, CAST(strftime(make_timestamp(ts * 1000), '%Y%m') AS INT) AS month FROM cells),
+m AS (SELECT DISTINCT table_name, family, month FROM v),
+state AS (
+  SELECT m.table_name, m.family, m.month, v.row_key, v.value FROM m JOIN v ON v.table_name = m.table_name AND v.family = m.family AND v.month <= m.month
+  QUALIFY row_number() OVER (PARTITION BY m.table_name, m.family, m.month, v.row_key, v.qualifier ORDER BY v.ts DESC, v.seq DESC) = 1
+)
+SELECT table_name, family, month, count(DISTINCT row_key) AS n_rows, count(*) AS n_cells, CAST(sum(octet_length(value)) AS BIGINT) AS value_bytes
+FROM state GROUP BY ALL
+"""
+
+
+def counter_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of the operations counters as one row per row, counter and day."""
+    cells = read_table(spark, root, "cells").where("table_name = 'ops:counters' and family = 'm'")
+    return history.daily_counters(cells)

@@ -102,3 +102,35 @@ def last_seen(df: DataFrame, part: list[str], order: list[str], block, value: st
     blocks = blocks.select(*part, "_blk", F.last("_bl", ignorenulls=True).over(bw).alias("_pl"))
     d = _join_blocks(d, blocks, part)
     return d.withColumn(out, F.coalesce("_inb", "_pl")).drop("_blk", "_inb", "_pl")
+
+
+def greatest_before(df: DataFrame, part: list[str], order: list[str], block, value: str, out: str = "before") -> DataFrame:
+    """Add `out` = greatest `value` (any comparable column) over the rows before each row of `part` in `order`.
+
+    Rows must be unique in (part, order); `block` is a Column non-decreasing in `order`.
+    """
+    d = df.withColumn("_blk", block)
+    iw = Window.partitionBy(*part, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_inb", F.max(value).over(iw))
+    blocks = d.groupBy(*part, "_blk").agg(F.max(value).alias("_bmax"))
+    bw = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*part, "_blk", F.max("_bmax").over(bw).alias("_pmax"))
+    return _join_blocks(d, blocks, part).withColumn(out, F.greatest("_inb", "_pmax")).drop("_blk", "_inb", "_pmax")
+
+
+def as_of(left: DataFrame, right: DataFrame, on: list[str], at: str, ties: list[str], block, out: str = "found") -> DataFrame:
+    """Add `out` = the newest row of `right` with equal `on` columns whose `at` is not later than the left row's.
+
+    `out` is a struct of right's other columns with `at`, null if there is none. Of rows with equal `at` the greatest in `ties` counts.
+    Columns in `on` are not null. Both sides run through one ordered pass, cut at `block`, a Column non-decreasing in `at`, so a key
+    that holds a large share of either side is worked on by many tasks, and no row meets more than one other.
+    """
+    rest = [c for c in right.columns if c not in on]
+    payload = [c for c in left.columns if c not in [*on, at]]
+    order = F.struct(F.col(at), F.lit(0).alias("side"), *(F.col(c) for c in ties))
+    later = F.struct(F.col(at), F.lit(1).alias("side"), *(F.lit(None).cast(right.schema[c].dataType).alias(c) for c in ties))
+    rows = left.select(*on, at, later.alias("_order"), F.struct(F.lit(True).alias("_is_left"), *payload).alias("_left"))
+    seen = right.select(*on, at, order.alias("_order"), F.struct(*rest).alias("_right"))
+    both = rows.unionByName(seen, allowMissingColumns=True)
+    both = last_seen(both, on, ["_order"], block, "_right", out)
+    return both.where("_left is not null").select(*on, at, *(F.col("_left").getField(c).alias(c) for c in payload), out)

@@ -16,8 +16,9 @@ from cellspark.sources.records import RECORD_ID
 OFFSET_BLOCK = 1 << 16
 
 
-def _block():
-    return F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("bigint")
+def offset_block(offset: str = "offset"):
+    """Number of the block that an offset lies in."""
+    return F.floor(F.col(offset) / F.lit(OFFSET_BLOCK)).cast("bigint")
 
 
 def dedup(records: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def dedup(records: DataFrame) -> DataFrame:
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Missing offset ranges between consecutive seen offsets of each topic partition."""
     offs = records.select("topic", "partition", "offset")
-    prev = previous_row(offs, ["topic", "partition"], ["offset"], _block(), ["offset"])
+    prev = previous_row(offs, ["topic", "partition"], ["offset"], offset_block(), ["offset"])
     gaps = prev.where(F.col("offset") > F.col("prev_offset") + 1)
     return gaps.select(
         "topic", "partition", (F.col("prev_offset") + 1).alias("first_missing"), (F.col("offset") - 1).alias("last_missing")
@@ -38,7 +39,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def late_records(records: DataFrame) -> DataFrame:
     """Records older than some record at a smaller offset of the same partition, with the lateness."""
     r = records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("_us"))
-    m = running_max_before(r, ["topic", "partition"], "offset", _block(), "_us")
+    m = running_max_before(r, ["topic", "partition"], "offset", offset_block(), "_us")
     late = m.where(F.col("max_before") > F.col("_us"))
     return late.select(
         "topic", "partition", "offset", F.expr("max_before div 1000 - _us div 1000").alias("lateness_ms")
