@@ -36,6 +36,11 @@ class CachedSet:
 FOLDER = "key_folder"
 
 
+def key_folder(column: str):
+    """Name of the folder of each key in `column`."""
+    return F.sha2(F.col(column).cast("binary"), 256)
+
+
 def _folder_of(key: str) -> str:
     return hashlib.sha256(key.encode()).hexdigest()
 
@@ -101,7 +106,7 @@ class MemoryCache:
         members with their row count `n` (0 for a dataset without rows).
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows = rows.withColumn(FOLDER, F.sha2(F.col(key_col).cast("binary"), 256))
+        rows = rows.withColumn(FOLDER, key_folder(key_col))
         by_folder(rows, [FOLDER]).write.partitionBy(FOLDER).parquet(path)
         stored = self._read(path, rows.schema)
         counts = stored.groupBy(key_col, pos_col).count().withColumnRenamed("count", "n")
@@ -162,6 +167,25 @@ class MemoryCache:
             b.rows, b.listed = self._read(b.path, b.schema), b.listed.where(F.col(b.key_col) != key)
         return released
 
+    def all_rows(self) -> DataFrame:
+        """Rows of everything that bulk appends added, with their key, place and key folder."""
+        return union_all([b.rows for b in self._bulk])
+
+    def release_bulk(self, listed: DataFrame) -> None:
+        """Release all datasets that one bulk append added; `listed` is what it returned."""
+        (bulk,) = (b for b in self._bulk if b.listed is listed)
+        self._bulk.remove(bulk)
+        bulk.rows.unpersist()
+        bulk.listed.unpersist()
+        delete_owned(self.spark, bulk.path)
+
+    def release_all(self) -> None:
+        """Release everything the cache holds: memory and the checkpoint files it made."""
+        for b in list(self._bulk):
+            self.release_bulk(b.listed)
+        for key in list(self._data):
+            self._release(self._data.pop(key))
+
     def save(self, key: str, dfs: list[DataFrame], mode: str = modes.ERROR_IF_EXISTS) -> bool:
         """Write with a save mode; returns True when something was written."""
         m = modes.normalize(mode)

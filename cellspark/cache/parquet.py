@@ -3,7 +3,8 @@
 Each key owns a folder under the cache root. Its data lives in a snapshot folder; appends add files
 to it, an overwrite writes a fresh snapshot (so the input may read the old one) and then switches
 to it and deletes the old snapshot. A small file in the key's folder names the current snapshot and its
-schema, so another process that opens the same root goes on with the same data.
+schema, so another process that opens the same root goes on with the same data. Every switch writes a new such
+file, and the newest complete one counts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from cellspark.cache import modes
 from cellspark.operators.union import union_all
 from cellspark.sinks.export import by_folder
-from cellspark.work import delete_owned, fresh_dir, list_children, path_exists, write_marker
+from cellspark.work import delete_owned, fresh_dir, list_children, read_state, write_state
 
 
 class ParquetCache:
@@ -31,7 +32,7 @@ class ParquetCache:
         self.partition_key = partition_key
 
     def key_path(self, key: str) -> str:
-        return f"{self.root}/{quote(key, safe='')}"
+        return f"{self.root}/key-{quote(key, safe='')}"
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         if self.partition_key:
@@ -43,14 +44,15 @@ class ParquetCache:
 
     def _current(self, key: str) -> tuple[str, T.StructType] | None:
         """Path and schema of the key's current snapshot, as the key's folder names it."""
-        marker = f"{self.key_path(key)}/current"
-        if not path_exists(self.spark, marker):
+        text = read_state(self.spark, self.key_path(key))[1]
+        if text is None:
             return None
-        state = json.loads(self.spark.read.text(marker, wholetext=True).first()[0])
+        state = json.loads(text)
         return f"{self.key_path(key)}/{state['snapshot']}", T.StructType.fromJson(state["schema"])
 
     def _switch(self, key: str, snapshot: str, schema: T.StructType) -> None:
-        write_marker(self.spark, f"{self.key_path(key)}/current", json.dumps({"snapshot": snapshot, "schema": schema.jsonValue()}))
+        number = read_state(self.spark, self.key_path(key))[0]
+        write_state(self.spark, self.key_path(key), number, json.dumps({"snapshot": snapshot, "schema": schema.jsonValue()}))
 
     def exists(self, key: str) -> bool:
         return self._current(key) is not None
@@ -100,7 +102,7 @@ class ParquetCache:
         return None if current is None else self.spark.read.schema(current[1]).parquet(current[0])
 
     def get_all(self) -> dict[str, DataFrame]:
-        keys = [unquote(name) for name in list_children(self.spark, self.root)]
+        keys = [unquote(name.removeprefix("key-")) for name in list_children(self.spark, self.root)]
         return {k: self.get(k) for k in keys if self.exists(k)}
 
     def load(

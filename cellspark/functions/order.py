@@ -27,6 +27,7 @@ def epoch_ms_ntz(ts) -> Column:
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
-def epoch_day(ms: str) -> Column:
+def epoch_day(ms) -> Column:
     """UTC date of epoch milliseconds, whatever the session's time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(ms) / 86_400_000).cast("int"))
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / 86_400_000).cast("int"))

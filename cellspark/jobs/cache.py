@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from cellspark.cache import log, modes
 from cellspark.cache.builder import build_cache
-from cellspark.cache.memory import MemoryCache
+from cellspark.cache.days import DayCache
+from cellspark.cache.memory import FOLDER, MemoryCache, key_folder
 from cellspark.cache.parquet import ParquetCache, pruned_read
+from cellspark.cache.sessions import SessionStore
+from cellspark.functions.order import epoch_day
+from cellspark.operators.ranges import assign_regions
 from cellspark.operators.union import union_all
+from cellspark.plans import packing, splits
 from cellspark.sinks.export import by_folder
 from cellspark.tables import read_table
 from cellspark.work import delete_owned, fresh_dir
@@ -53,27 +58,27 @@ def mem_cache_append(spark: SparkSession, root: str) -> DataFrame:
     return _list_counts(spark, members, _rows(spark, root))
 
 
-def store_and_release(spark: SparkSession, ops: DataFrame, rows: DataFrame) -> DataFrame:
-    """Store every dataset that `ops` write, then delete those that later ops replace or drop.
+def replayed_cache(spark: SparkSession, ops: DataFrame, rows: DataFrame) -> tuple[MemoryCache, DataFrame]:
+    """A memory cache after `ops`: every dataset they write is taken in, and those that later ops replace or drop are released.
 
-    All datasets go into one folder of this run's own, in sub-folders by whether they are released
-    and by key, so one deletion frees all released ones however long the log is. Returns the rows left, with
-    their cache_key and op_id.
+    Also returns the datasets still held: cache_key, op_id and n rows.
     """
-    members = log.all_members(log.segments(log.classify(ops)))
-    data = rows.join(members, "op_id").select("released", "cache_key", "op_id", *ROW_COLUMNS)
-    out = fresh_dir(spark, "datasets")
-    by_folder(data, ["released", "cache_key"]).write.partitionBy("released", "cache_key").parquet(out)
-    delete_owned(spark, f"{out}/released=true")
-    return spark.read.schema(data.schema).parquet(out).drop("released")
+    cache = MemoryCache(spark)
+    members = log.all_members(log.segments(log.classify(ops))).persist()
+    listed = {}
+    for released in (True, False):
+        some = members.where(F.col("released") == released).drop("released")
+        listed[released] = cache.append_partitioned(some, rows.join(some, "op_id").select("cache_key", "op_id", *ROW_COLUMNS), pos_col="op_id")
+    cache.release_bulk(listed[True])
+    members.unpersist()
+    return cache, listed[False]
 
 
 def mem_cache_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Append and overwrite ops replayed per key; the datasets each key's list finally holds."""
     ops = _ops(spark, root).where(F.col("mode").isin("append", "overwrite"))
-    n = store_and_release(spark, ops, _rows(spark, root)).groupBy("op_id").agg(F.count("*").alias("n"))
-    held = log.final_members(ops).join(n, "op_id", "left")
-    return held.select("cache_key", "pos", "op_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    held = replayed_cache(spark, ops, _rows(spark, root))[1].select("op_id", "n")
+    return log.final_members(ops).join(held, "op_id").select("cache_key", "pos", "op_id", F.col("n").cast("bigint"))
 
 
 def cache_get_all(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +92,7 @@ def cache_get_all(spark: SparkSession, root: str) -> DataFrame:
 def uncache(spark: SparkSession, root: str) -> DataFrame:
     """Every drop op of the replayed log: whether its key was absent, and how many datasets it released."""
     ops = _ops(spark, root)
-    store_and_release(spark, ops, _rows(spark, root))
+    replayed_cache(spark, ops, _rows(spark, root))[0].release_all()
     return log.released_by_drops(ops)
 
 
@@ -96,10 +101,24 @@ def _final_snapshot_rows(spark, root, ops: DataFrame) -> DataFrame:
     return log.member_rows(members, _rows(spark, root))
 
 
+def store_and_delete(spark: SparkSession, ops: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store every dataset that `ops` write as Parquet, then delete those that later ops replace or drop; returns the rows left.
+
+    All datasets go into one folder of this run's own, in sub-folders by whether they are released and by key, so
+    one deletion frees all released ones however long the log is.
+    """
+    members = log.all_members(log.segments(log.classify(ops)))
+    data = rows.join(members, "op_id").select("released", "cache_key", "op_id", *ROW_COLUMNS).withColumn(FOLDER, key_folder("cache_key"))
+    out = fresh_dir(spark, "datasets")
+    by_folder(data, ["released", FOLDER]).write.partitionBy("released", FOLDER).parquet(out)
+    delete_owned(spark, f"{out}/released=true")
+    return spark.read.schema(data.schema).parquet(out).drop("released", FOLDER)
+
+
 def drop_cached_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Each key stored under its own path while the log is replayed; which paths are left, with how many rows."""
     ops = _ops(spark, root)
-    stored = store_and_release(spark, ops, _rows(spark, root)).groupBy("cache_key").agg(F.count("*").alias("n"))
+    stored = store_and_delete(spark, ops, _rows(spark, root)).groupBy("cache_key").agg(F.count("*").alias("n"))
     present = log.final_members(ops).select("cache_key").distinct().withColumn("exists", F.lit(True))
     left = ops.select("cache_key").distinct().join(present, "cache_key", "left").join(stored, "cache_key", "left")
     return left.select("cache_key", F.coalesce("exists", F.lit(False)).alias("exists"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
@@ -111,8 +130,9 @@ def cache_log_replay(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "replayed")
     seg.where(F.col("effect") == log.REFUSED).select("op_id", "cache_key", "op_at").write.parquet(f"{out}/refused")
     members = log.list_positions(log.current_members(seg))
-    rows = log.member_rows(members, _rows(spark, root)).select("cache_key", *ROW_COLUMNS)
-    by_folder(rows, ["cache_key", "dt"]).write.partitionBy("cache_key", "dt").parquet(f"{out}/data")
+    rows = log.member_rows(members, _rows(spark, root)).select("cache_key", *ROW_COLUMNS).withColumn(FOLDER, key_folder("cache_key"))
+    by_folder(rows, [FOLDER, "dt"]).write.partitionBy(FOLDER, "dt").parquet(f"{out}/data")
+    seg.unpersist()
     spark.catalog.refreshByPath(f"{out}/data")
     back = spark.read.schema(rows.schema).parquet(f"{out}/data")  # keys stay text: '0042' is not 42
     return back.groupBy("cache_key", F.col("dt").cast("int").alias("dt"), "classifier", "key", "value").agg(
@@ -272,3 +292,30 @@ UNION_ALL_SQL = """
 SELECT r.op_id, r.dt, r.classifier, r.key, r.value FROM cache_rows r JOIN cache_ops o USING (op_id)
 WHERE o.cache_key = 'daily_snapshot'
 """
+
+
+def cache_across_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The log worked through month by month, each month in a session that knows only the files of earlier ones."""
+    work = fresh_dir(spark, "sessions")
+    day = epoch_day(F.unix_millis("op_at"))
+    ops = _ops(spark, root).withColumn("session", F.year(day) * 100 + F.month(day))
+    for (session,) in sorted(ops.select("session").distinct().collect()):
+        SessionStore(spark, work).work(session, ops.where(F.col("session") == session), _rows(spark, root).select("op_id", *ROW_COLUMNS))
+    return SessionStore(spark, work).report()
+
+
+def refresh_cached_maps(spark: SparkSession, root: str) -> DataFrame:
+    """All tables cached as qualifier maps by day, then brought up to date with later puts; the cache's entries at the end.
+
+    The rows of every key piece that the load is planned in are written beside the cache, and their total by table.
+    """
+    cells, regions = read_table(spark, root, "cells"), read_table(spark, root, "regions")
+    cache = DayCache(spark)
+    planned = regions.withColumn("n_pieces", splits.piece_count("size_bytes", packing.DEFAULT_TARGET))
+    keys = assign_regions(cells.select("table_name", "row_key").distinct(), regions)
+    pieces = splits.scan_pieces(keys, planned).join(regions.select("region_id", "table_name"), "region_id")
+    pieces.write.parquet(f"{cache.root}/pieces")
+    spark.read.parquet(f"{cache.root}/pieces").groupBy("table_name").agg(F.sum("n_rows").alias("n_rows")).write.parquet(f"{cache.root}/totals")
+    cache.build(cells)
+    cache.refresh(read_table(spark, root, "mutations"))
+    return cache.entries()

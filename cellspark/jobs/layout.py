@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellspark.operators import ranges
 from cellspark.plans import compaction, packing, splits
+from cellspark.sinks import regions as region_files
 from cellspark.sinks.export import write_with_files
 from cellspark.sources.cells import scan
 from cellspark.tables import read_table
@@ -327,3 +328,18 @@ SELECT region_id, c.table_name, row_key AS cut_key, c.piece_bytes, c.bytes_befor
        CASE min(prio) WHEN 0 THEN 'hot_row' WHEN 1 THEN 'after_hot_row' ELSE 'balance' END AS reason
 FROM cand JOIN c USING (region_id, row_key) GROUP BY region_id, c.table_name, row_key, c.piece_bytes, c.bytes_before
 """
+
+
+def export_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """All cells exported to files of one region and family each; what every region and family holds, by the list of files."""
+    files = region_files.export_by_region(read_table(spark, root, "cells"), read_table(spark, root, "regions"), fresh_dir(spark, "by-region"))
+    return region_files.region_totals(files)
+
+
+EXPORT_BY_REGION_SQL = """
+SELECT r.region_id, c.table_name, c.family, min(c.row_key) AS first_key, max(c.row_key) AS last_key, count(*) AS n_cells,
+       count(DISTINCT c.row_key) AS n_rows, CAST(sum(octet_length(c.value)) AS BIGINT) AS value_bytes
+FROM (SELECT DISTINCT * FROM cells) c JOIN regions r
+  ON r.table_name = c.table_name AND (r.start_key = '' OR c.row_key >= r.start_key) AND (r.end_key = '' OR c.row_key < r.end_key)
+GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellspark.sources.cells import scan_with_options
 from cellspark.sources.records import decode
 from cellspark.sources.text import read_lines
+from cellspark.tables import RECORD_SCHEMA
 
 Loader = Callable[[SparkSession, dict], DataFrame]
 Converter = Callable[[DataFrame], DataFrame]
@@ -55,14 +56,20 @@ def _load_lines(spark: SparkSession, options: dict) -> DataFrame:
     return read_lines(spark, options["path"])
 
 
+def _load_raw_records(spark: SparkSession, options: dict) -> DataFrame:
+    """Records as delivered, stored at option `path`."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(options["path"])
+
+
 CELL_SOURCE = LoaderSpec("cells", "cellspark.sources.cells", _load_cells, internal=True)
 RECORD_SOURCE = LoaderSpec("records", "cellspark.sources.records", _load_records, internal=True)
 LINE_SOURCE = LoaderSpec("lines", "cellspark.sources.text", _load_lines, internal=True)
+RAW_RECORD_SOURCE = LoaderSpec("kafka", "cellspark.sources.records.delivered", _load_raw_records, internal=True)
 
 # Names by which the cell source is also known.
 ALIASES = {"hbase": "cellspark.sources.cells"}
 
-_REGISTRY: list[LoaderSpec] = [CELL_SOURCE, RECORD_SOURCE, LINE_SOURCE]
+_REGISTRY: list[LoaderSpec] = [CELL_SOURCE, RECORD_SOURCE, LINE_SOURCE, RAW_RECORD_SOURCE]
 
 
 def register(spec: LoaderSpec) -> None:

@@ -70,3 +70,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
+
+def read_state(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Number and text of the newest state file in `folder`; (0, None) if there is none."""
+    found = max((int(n.partition("-")[2]) for n in list_children(spark, folder) if n.startswith("state-")), default=0)
+    if not found:
+        return 0, None
+    return found, spark.read.text(f"{folder}/state-{found:09d}", wholetext=True).first()[0]
+
+
+def write_state(spark: SparkSession, folder: str, after: int, text: str) -> None:
+    """Make `text` the newest state, which follows number `after`.
+
+    The file gets its name when it is complete, so a reader finds the old state or the new one, and a stopped writer leaves the
+    old one in force. Of two writers that start from the same state the later one gets an error.
+    """
+    target = f"{folder}/state-{after + 1:09d}"
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    write_marker(spark, draft, text)
+    fs, path = _jvm_path(spark, draft)
+    if path_exists(spark, target) or not fs.rename(path, _jvm_path(spark, target)[1]):
+        fs.delete(path, False)
+        raise RuntimeError(f"{folder} was changed by another writer")
