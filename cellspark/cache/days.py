@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellspark.functions.order import epoch_day
 from cellspark.sinks.export import by_folder
+from cellspark.tables import empty_table
 from cellspark.work import fresh_dir, list_children, read_state, write_state
 
 ROW = ["table_name", "row_key"]
@@ -65,7 +66,7 @@ class DayCache:
         """Cached rows of the days from `start` to `end` (yyyyMMdd, both inclusive; None: unbounded); only their folders are opened."""
         days = self._days()[1].items()
         paths = [f"{self.root}/{f}" for d, f in sorted(days) if (start is None or d >= start) and (end is None or d <= end)]
-        return self.spark.read.schema(SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(*paths) if paths else empty_table(self.spark, SCHEMA)
 
     def refresh(self, mutations: DataFrame) -> list[int]:
         """Merge later puts into the cache; returns the days that were written anew.

@@ -42,11 +42,9 @@ def _order():
     return F.struct("op_at", "op_id")
 
 
-def classify(ops: DataFrame) -> DataFrame:
-    """Ops of known modes with prev_mode, present_before and effect; others change nothing and are left out."""
-    base = ops.where(F.col("mode").isin(MODES)).select("op_id", "cache_key", "mode", "op_at")
-    p = previous_row(base, ["cache_key"], ["op_at", "op_id"], _day(), ["mode"])
-    present = F.coalesce(F.col("prev_mode") != "drop", F.lit(False))
+def effect_of(prev_mode: str):
+    """Whether the key is present before an op, by the mode of the op before it, and what the op then does."""
+    present = F.coalesce(F.col(prev_mode) != "drop", F.lit(False))
     m = F.col("mode")
     effect = (
         F.when(m == "append", F.lit(ADD))
@@ -55,6 +53,14 @@ def classify(ops: DataFrame) -> DataFrame:
         .when(m == "ignore", F.when(present, F.lit(SKIP)).otherwise(F.lit(REPLACE)))
         .otherwise(F.when(present, F.lit(DROP)).otherwise(F.lit(DROP_ABSENT)))
     )
+    return present, effect
+
+
+def classify(ops: DataFrame) -> DataFrame:
+    """Ops of known modes with prev_mode, present_before and effect; others change nothing and are left out."""
+    base = ops.where(F.col("mode").isin(MODES)).select("op_id", "cache_key", "mode", "op_at")
+    p = previous_row(base, ["cache_key"], ["op_at", "op_id"], _day(), ["mode"])
+    present, effect = effect_of("prev_mode")
     return p.withColumn("present_before", present).withColumn("effect", effect)
 
 

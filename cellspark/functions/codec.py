@@ -41,3 +41,11 @@ def int64_be(number) -> Column:
     """A bigint as its 8-byte big-endian two's complement bytes."""
     n = _c(number).cast("bigint")
     return F.unhex(F.lpad(F.hex(n), 16, "0"))
+
+
+def one_json_object(text) -> Column:
+    """The text if it is one JSON object and nothing else, by the standard's own rules; else null."""
+    t = _c(text)
+    # as the only element of a list, an object cannot be followed by other text
+    alone = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & t.rlike(r"\}\s*\z")
+    return F.when(alone & F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull(), t)

@@ -22,9 +22,10 @@ def newest(payload: list[str], order: list[str], alias: str = "_win") -> Column:
 
 
 def epoch_ms_ntz(ts) -> Column:
-    """Milliseconds since 1970-01-01 of a timestamp without time zone, read as UTC."""
+    """Milliseconds since 1970-01-01 of a timestamp without time zone, read as UTC and rounded down."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return ((micros - F.pmod(micros, F.lit(1000))) / 1000).cast("bigint")
 
 
 def epoch_day(ms) -> Column:

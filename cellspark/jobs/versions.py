@@ -105,7 +105,7 @@ def events_to_versions(spark: SparkSession, root: str) -> DataFrame:
     """Events as versioned cells (row = user, qualifier = event type), newest version per cell."""
     cells = convert.events_to_cells(read_table(spark, root, "events"))
     newest = cells.groupBy("row_key", "qualifier").agg(
-        F.max_by(F.struct("ts", "event_id", "value"), F.struct("ts", "event_id")).alias("_w")
+        F.max_by(F.struct("ts", "event_id", "value"), F.struct("ts", "event_id", "value")).alias("_w")
     )
     return newest.select("row_key", "qualifier", "_w.ts", "_w.event_id", "_w.value")
 
@@ -115,11 +115,11 @@ WITH e AS (
   SELECT DISTINCT event_id, ts, user_id, event_type, props FROM events
    WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL
 ), c AS (
-  SELECT printf('%08d', user_id) AS row_key, event_type AS qualifier, epoch_us(ts) // 1000 AS ts, event_id,
+  SELECT printf('%08d', user_id) AS row_key, event_type AS qualifier, CAST(floor(epoch_us(ts) / 1000) AS BIGINT) AS ts, event_id,
          json_extract_string(try_cast(props AS JSON), '$.k') AS value FROM e
 )
 SELECT row_key, qualifier, ts, event_id, value FROM c
-QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY ts DESC, event_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY ts DESC, event_id DESC, value DESC NULLS LAST) = 1
 """
 
 

@@ -136,7 +136,7 @@ def orders_to_cells(orders: DataFrame) -> DataFrame:
 def events_to_cells(events: DataFrame) -> DataFrame:
     """Events as versioned cells: row = 8-digit user id, family cf, qualifier = event type, one version per event.
 
-    The version tie-break is event_id; the value is the text of member k of the JSON props.
+    The version tie-break is event_id; the value is the text of member k of the JSON props, null if they are no JSON object.
     """
     e = events.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("ts").isNotNull())
     return e.select(
@@ -145,5 +145,5 @@ def events_to_cells(events: DataFrame) -> DataFrame:
         F.col("event_type").alias("qualifier"),
         epoch_ms_ntz("ts").alias("ts"),
         F.col("event_id"),
-        F.get_json_object("props", "$.k").alias("value"),
+        F.get_json_object(codec.one_json_object("props"), "$.k").alias("value"),
     )

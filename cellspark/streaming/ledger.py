@@ -17,6 +17,7 @@ from cellspark.operators.ordered import as_of, last_seen, previous_row
 from cellspark.operators.records import offset_block
 from cellspark.sources.records import RECORD_ID
 from cellspark.streaming.sinks import batch_folder, write_batch
+from cellspark.tables import empty_table
 from cellspark.work import delete_owned, list_children, path_exists
 
 LOG = ["topic", "partition"]
@@ -27,7 +28,7 @@ def read_ledger(spark: SparkSession, out: str, before: int | None = None) -> Dat
     """Ranges received so far, or before a batch: topic, partition, first_offset, last_offset, n_redelivered, last_timestamp."""
     names = [c for c in list_children(spark, f"{out}/ledger") if path_exists(spark, f"{out}/ledger/{c}/_SUCCESS")]
     batches = [n for n in (int(c.partition("=")[2]) for c in names) if before is None or n < before]
-    return spark.read.schema(LEDGER).parquet(batch_folder(f"{out}/ledger", max(batches))) if batches else spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).parquet(batch_folder(f"{out}/ledger", max(batches))) if batches else empty_table(spark, LEDGER)
 
 
 def mark_known(offsets: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CELL_COLUMNS = ["table_name", "row_key", "family", "qualifier", "ts", "seq", "value"]
@@ -41,3 +42,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` of the data folder `root`."""
     return spark.read.parquet(table_path(root, name))
+
+
+def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A table without rows, which needs no Python workers (as `createDataFrame` of an empty list does)."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
