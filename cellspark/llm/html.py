@@ -7,13 +7,15 @@ import re
 from functools import lru_cache
 from typing import NamedTuple
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag, or a declaration. Only a quote that begins an attribute's value hides a '>'.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S)
 ATTRIBUTES = re.compile(r"\b(class|id|role|aria-label|hidden|itemprop)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is no text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "select", "textarea", "title", "audio", "video"}
+END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in SILENT}
 #: Elements whose content holds no tags: it ends at the next closing tag of the same name.
-RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title")}
+RAW = {"script", "style", "textarea", "title"}
 #: Elements that start a block; all others are part of the line they stand in.
 BLOCKS = set(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -55,11 +57,22 @@ def parse(page: str) -> Page:
     """Block elements of a page and their text; node 0 stands for the page itself.
 
     Character references are decoded, white space inside a block is one space, blocks without text are left out.
-    Unclosed and misplaced elements are repaired roughly as browsers do.
+    Unclosed and misplaced elements are repaired roughly as browsers do: text or a block ends an open head, and an element without
+    text of its own that is never closed hides nothing, but for scripts and the like.
     """
     nodes, blocks = [Node(-1, "", ())], []
     stack, parts = [0], []
-    silent, links, linked, at = None, 0, 0, 0
+    silent, in_head, links, linked, at = None, False, 0, 0, 0
+    unclosed: set[str] = set()
+
+    def hides(m: re.Match, tag: str) -> bool:
+        """Whether an element that opens here hides what follows, up to its end."""
+        if m[1] or m[3].endswith("/") or tag in unclosed:
+            return False
+        if tag not in RAW and not END[tag].search(page, m.end()):
+            unclosed.add(tag)
+            return False
+        return True
 
     def end_block() -> None:
         nonlocal linked
@@ -80,17 +93,23 @@ def parse(page: str) -> Page:
     tokens = TOKEN.finditer(page)
     while m := next(tokens, None):
         tag = m[2].lower() if m[2] else None
-        if tag in RAW_END and not m[1] and not m[3].endswith("/"):
-            end = RAW_END[tag].search(page, m.end())
+        if tag in RAW and not m[1] and not m[3].endswith("/"):
+            end = END[tag].search(page, m.end())
             if end:
                 tokens = TOKEN.finditer(page, end.start())
         if silent:
-            if tag == silent and m[1] or silent == "head" and tag == "body":
-                silent = None
-                at = m.end()
-                if tag != "body" or m[1]:
-                    continue
+            if tag == silent and m[1]:
+                silent, at = None, m.end()
+            continue
+        if in_head:
+            if page[at : m.start()].strip() or tag in BLOCKS and tag != "html":
+                in_head = False
             else:
+                at = m.end()
+                if tag == "head" and m[1]:
+                    in_head = False
+                elif tag in SILENT and hides(m, tag):
+                    silent = tag
                 continue
         if m.start() > at:
             add(page[at : m.start()])
@@ -120,8 +139,10 @@ def parse(page: str) -> Page:
             nodes.append(Node(stack[-1], tag, words))
             if tag not in EMPTY:
                 stack.append(len(nodes) - 1)
+        elif tag == "head":
+            in_head = not m[1]
         elif tag in SILENT:
-            if not m[1] and not m[3].endswith("/"):
+            if hides(m, tag):
                 silent = tag
         elif tag == "a":
             links = 0 if m[1] else 1

@@ -144,11 +144,11 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     return model._replace(limit=float(max(usual, (usual + code.shape[1] * np.log(2)) / 2)))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, reject: bool = True) -> DataFrame:
     """`docs` with lang_pred, score (0 to 1) and ambiguous, in place of any columns of these names.
 
-    A null text, one without a letter, one in none of the model's languages, and every text if there is no
-    model, is `und` with score 0.
+    A null text, one without a letter, and every text if there is no model, is `und` with score 0. So is a text in none of the
+    model's languages, unless `reject` is false: then it gets the nearest one.
     """
     docs = docs.drop("lang_pred", "score", "ambiguous")
 
@@ -162,7 +162,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 for k in range(i, j, 512):
                     m = min(j, k + 512)
                     best, score, close, far = model.predict(gram_frequencies(data[offsets[k] : offsets[m]], offsets[k : m + 1] - offsets[k]))
-                    known = pc.and_(batch.column("has_letter").slice(k, m - k), pa.array(~far | (np.diff(offsets[k : m + 1]) < TELLING)))
+                    known = pc.and_(batch.column("has_letter").slice(k, m - k), pa.array(~far | (not reject) | (np.diff(offsets[k : m + 1]) < TELLING)))
                     lang = pc.if_else(known, pa.array(model.languages).take(pa.array(best)), UNKNOWN)
                     added = [lang, pc.if_else(known, pa.array(score.astype(float)), 0.0), pc.and_(known, pa.array(close))]
                     yield pa.RecordBatch.from_arrays([batch.column("row").slice(k, m - k), *added], names=["row", "lang_pred", "score", "ambiguous"])

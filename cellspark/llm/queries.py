@@ -82,7 +82,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, from a model that a quarter of the documents is kept from."""
     docs = _table(spark, root, "documents")
     model = language.train(docs.where(~language.is_held_out()))
-    out = language.identify(docs.select("doc_id", "text"), model)
+    out = language.identify(docs.select("doc_id", "text"), model, reject=False)
     return out.select("doc_id", language.is_held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 

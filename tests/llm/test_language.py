@@ -33,6 +33,7 @@ def test_other_languages_and_noise_are_unknown(spark, sf001):
     short = docs.where("n_chars between 20 and 400").select("doc_id", "text")
     got = {r.doc_id: r.lang_pred for r in identify(odd.union(short), train(docs)).collect()}
     assert [got.pop(i) for i in (-1, -2, -3)] == ["und", "und", "de"]
+    assert identify(odd, train(docs), reject=False).where("lang_pred = 'und'").count() == 0
     assert len(got) > 50 and sum(lang == "und" for lang in got.values()) <= 0.01 * len(got)
 
 
