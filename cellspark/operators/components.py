@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellspark.work import written
+
 
 def _are_stars(edges: DataFrame, graph: list[str]) -> bool:
     """Whether every larger end has one smaller neighbour that has none itself."""
-    up = edges.select(*graph, F.col("b").alias("node"), "a")
-    down = edges.select(*graph, F.col("a").alias("node"), F.lit(None).cast(edges.schema["a"].dataType).alias("a"))
-    found = up.union(down).groupBy(*graph, "node").agg(F.min("a").alias("least"), F.max("a").alias("most"), F.count("*").alias("n"), F.count("a").alias("above"))
+    none = F.lit(None).cast(edges.schema["a"].dataType)
+    ends = F.array(F.struct(F.col("b").alias("node"), "a"), F.struct(F.col("a").alias("node"), none.alias("a")))
+    found = edges.select(*graph, F.inline(ends)).groupBy(*graph, "node").agg(F.min("a").alias("least"), F.max("a").alias("most"), F.count("*").alias("n"), F.count("a").alias("above"))
     return found.where("least < most or (above > 0 and n > above)").isEmpty()
 
 
@@ -41,7 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the number of nodes. No node's neighbours are ever gathered in one row.
     """
     *graph, a, b = links.columns
-    edges = links.dropna(subset=[a, b]).select(*graph, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct().checkpoint()
+    edges = links.dropna(subset=[a, b]).select(*graph, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
+    edges = written(edges, "links")
     while not _are_stars(edges, graph):
-        edges = _gathered(_lifted(edges, graph), graph).checkpoint()
+        edges = written(_gathered(_lifted(edges, graph), graph), "links")
     return edges.select(*graph, F.col("b").alias("id"), F.col("a").alias("component"))
