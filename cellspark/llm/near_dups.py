@@ -27,9 +27,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellspark.llm.components import connected_components
 from cellspark.llm.rounds import blob, mix, ragged, slices
 from cellspark.llm.words import LOWER_BYTES, sequences, words
+from cellspark.operators.components import connected_components
+from cellspark.work import written
 
 TREES, DEPTH = 16, 8
 #: Prefix lengths at which regions are looked at, and the members up to which all pairs are candidates.
@@ -120,23 +121,20 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     members of regions past the first level that are too large for all pairs."""
     trees = F.explode(F.array(*(F.struct(F.lit(t).alias("tree"), F.substring("signature", 2 * DEPTH * t + 1, 2 * DEPTH).alias("label")) for t in range(TREES))))
     rest = classes.select("id", trees.alias("t")).select("id", "t.*")
-    found, crowded = [], []
+    levels = []
     for depth in LEVELS:
         rest = rest.withColumn("region", F.xxhash64("tree", F.substring("label", 1, 2 * depth)))
         regions = rest.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.min_by("id", F.xxhash64("id", "region")).alias("other")).where("n > 1")
-        members = rest.join(regions, "region").checkpoint()
-        small = members.where(F.col("n") <= SMALL_REGION).groupBy("region").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        a = small.select("ids", F.posexplode("ids").alias("place", "a"))
-        found.append(a.select("a", F.explode(F.slice("ids", F.col("place") + 2, F.lit(SMALL_REGION))).alias("b")))
-        rest = members.where(F.col("n") > SMALL_REGION)
-        for anchor in ("least", "other"):
-            found.append(rest.select(F.least("id", anchor).alias("a"), F.greatest("id", anchor).alias("b")))
-        crowded.append(rest.select("id", "least"))
-        rest = rest.select("id", "tree", "label")
-    pairs = found[0]
-    for f in found[1:]:
-        pairs = pairs.union(f)
-    return pairs.where("a < b").distinct(), crowded[1].distinct()  # deeper regions lie within these
+        levels.append(written(rest.join(regions, "region"), "regions"))
+        rest = levels[-1].where(F.col("n") > SMALL_REGION).select("id", "tree", "label")
+    members = levels[0]
+    for level in levels[1:]:
+        members = members.union(level)
+    small = members.where(F.col("n") <= SMALL_REGION).groupBy("region").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    small = small.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.slice("ids", F.col("place") + 2, F.lit(SMALL_REGION))).alias("b"))
+    large = members.where(F.col("n") > SMALL_REGION).select("id", F.explode(F.array("least", "other")).alias("anchor"))
+    pairs = small.union(large.select(F.least("id", "anchor"), F.greatest("id", "anchor"))).where("a < b").distinct()
+    return pairs, levels[1].where(F.col("n") > SMALL_REGION).select("id", "least").distinct()  # deeper regions lie within these
 
 
 def _touching(percent: int):
@@ -182,7 +180,8 @@ def touching_components(members: DataFrame, percent: int) -> DataFrame:
     """
     width = 1e-6 - 1.0001 * math.log(percent / 100)
     size = F.length("shingles") / KEY_BYTES
-    members = members.withColumns({"size": size, "band": F.floor(F.log(size) / width)}).checkpoint()
+    members = members.withColumns({"size": size, "band": F.floor(F.log(size) / width)})
+    members = written(members, "members")
     parts = F.ceil(F.greatest(F.count("*") / PART_DOCS, F.sum("size") / PART_SHINGLES))
     bands = members.groupBy("family", "band").agg(parts.alias("parts"))
     near = bands.select("family", F.col("band").alias("other_band"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other_part"))
@@ -242,11 +241,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -> Data
     result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    signed = texts.mapInArrow(_signed(length), "doc_id long, n_shingles long, set1 long, set2 long, signature binary").checkpoint()
+    signed = written(texts.mapInArrow(_signed(length), "doc_id long, n_shingles long, set1 long, set2 long, signature binary"), "signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("set1", "set2").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+    classes = written(full.groupBy("set1", "set2").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
     pairs, crowded = candidate_pairs(classes.select("id", "signature"))
-    likely = _with_both(pairs, classes.select("id", "signature"), "signature").mapInArrow(_likely(percent / 100), "a long, b long").checkpoint()
+    likely = _with_both(pairs, classes.select("id", "signature"), "signature").mapInArrow(_likely(percent / 100), "a long, b long")
+    likely = written(likely, "candidates")
 
     def sets(ids: DataFrame) -> DataFrame:
         return texts.join(ids.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(length), "id long, shingles binary")
@@ -254,16 +254,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -> Data
     ends = likely.select("a").union(likely.select("b")).distinct()
     links = _with_both(likely, sets(ends), "shingles").mapInArrow(_linked(percent), "a long, b long")
     members = full.select("doc_id", "set1", "set2").join(classes.select("set1", "set2", "id"), ["set1", "set2"])
-    copies = members.where("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    found = connected_components(links.union(copies))
-    if not crowded.isEmpty():
-        families = connected_components(crowded).withColumnRenamed("component", "family")
+    copies = members.where("doc_id > id").select("id", "doc_id")
+    linked, near = F.lit("linked").alias("graph"), F.lit("near").alias("graph")
+    groups = connected_components(links.union(copies).select(linked, "a", "b").union(crowded.select(near, "id", "least")))
+    found = groups.where("graph = 'linked'").drop("graph")
+    families = groups.where("graph = 'near'").select("id", F.col("component").alias("family"))
+    if not families.isEmpty():
         families = families.union(families.select("family", "family").distinct())
         families = families.join(found, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
         split = families.groupBy("family").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        families = families.join(split, "family", "left_semi").checkpoint()
+        families = written(families.join(split, "family", "left_semi"), "families")
         members = sets(families.select("id")).where("length(shingles) > 0").join(families, "id")
-        found = connected_components(touching_components(members, percent).union(found.select("component", "id")))
+        joined = connected_components(touching_components(members, percent))
+        found = found.join(joined.toDF("component", "whole"), "component", "left").select("id", F.coalesce("whole", "component").alias("component")).union(joined)
     out = signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
