@@ -8,30 +8,12 @@ from pyspark.sql import functions as F
 from cellspark.work import written
 
 
-def _are_stars(edges: DataFrame, graph: list[str]) -> bool:
-    """Whether every larger end has one smaller neighbour that has none itself."""
-    none = F.lit(None).cast(edges.schema["a"].dataType)
-    ends = F.array(F.struct(F.col("b").alias("node"), "a"), F.struct(F.col("a").alias("node"), none.alias("a")))
-    found = edges.select(*graph, F.inline(ends)).groupBy(*graph, "node").agg(F.min("a").alias("least"), F.max("a").alias("most"), F.count("*").alias("n"), F.count("a").alias("above"))
-    return found.where("least < most or (above > 0 and n > above)").isEmpty()
-
-
 def _parents(edges: DataFrame, graph: list[str]) -> DataFrame:
-    return edges.groupBy(*graph, "b").agg(F.min("a").alias("m"))
-
+    """Smallest and greatest smaller neighbour of every node that has one.
 
-def _lifted(edges: DataFrame, graph: list[str]) -> DataFrame:
-    """Link larger neighbours of a node to the node's own smallest neighbour, if that is smaller than the node."""
-    above = _parents(edges, graph).withColumnRenamed("b", "a")
-    return edges.join(above, [*graph, "a"], "left").select(*graph, F.coalesce("m", "a").alias("a"), "b").distinct()
-
-
-def _gathered(edges: DataFrame, graph: list[str]) -> DataFrame:
-    """Link a node, and all its smaller neighbours, to the smallest of them."""
-    edges = edges.repartition(*graph, "b")
-    least = _parents(edges, graph)
-    ends = F.explode(F.array("a", "b")).alias("b")
-    return edges.join(least, [*graph, "b"]).select(*graph, F.col("m").alias("a"), ends).where("a < b").distinct()
+    Written out, so that joins with it have plain tables on both sides, of which Spark splits the hot keys.
+    """
+    return written(edges.groupBy(*graph, "b").agg(F.min("a").alias("least"), F.max("a").alias("most")), "parents")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,7 +26,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     *graph, a, b = links.columns
     edges = links.dropna(subset=[a, b]).select(*graph, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
-    edges = written(edges, "links")
-    while not _are_stars(edges, graph):
-        edges = written(_gathered(_lifted(edges, graph), graph), "links")
-    return edges.select(*graph, F.col("b").alias("id"), F.col("a").alias("component"))
+    while True:
+        edges = written(edges, "links")
+        parents = _parents(edges, graph)
+        above = parents.select(*graph, F.col("b").alias("a"), "least")
+        if parents.where("least < most").isEmpty() and edges.join(above, [*graph, "a"], "left_semi").isEmpty():
+            return parents.select(*graph, F.col("b").alias("id"), F.col("least").alias("component"))
+        # larger neighbours of a node go to the node's own smallest neighbour, if that is smaller than the node
+        edges = edges.join(above, [*graph, "a"], "left").select(*graph, F.coalesce("least", "a").alias("a"), "b").distinct()
+        # a node and all its smaller neighbours go to the smallest of them
+        ends = F.explode(F.array("a", "b")).alias("b")
+        edges = edges.join(_parents(edges, graph), [*graph, "b"]).select(*graph, F.col("least").alias("a"), ends).where("a < b").distinct()
