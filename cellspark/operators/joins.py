@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,26 @@ def join_same_keys(left: DataFrame, right: DataFrame, on: list[str], how: str =
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
+#: Bits of the map by which rows are sorted out before a semi-join: 8 MB, however many keys there are.
+MAP_BITS = 1 << 26
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """`rows` whose `column` is in the only column of `keys`: a semi-join for wide rows of which few are wanted.
+
+    Each key sets one bit of a map of fixed size, which is sent to every task, so most unwanted rows go before the shuffle. The
+    join that follows is exact; with very many keys the map lets more rows through to it and loses none.
+    """
+    keys = keys.toDF(column)
+
+    def place(c: str) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(MAP_BITS)) + 1
+
+    bits = keys.groupBy(F.bitmap_bucket_number(place(column)).alias("_part"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(column))).alias("_bits"))
+    at = F.bitmap_bit_position(place(column)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    likely = rows.withColumn("_part", F.bitmap_bucket_number(place(column))).join(F.broadcast(bits), "_part")
+    return likely.where(F.getbit(byte, at % 8) == 1).select(*rows.columns).join(keys, column, "left_semi")
