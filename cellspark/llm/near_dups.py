@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from cellspark.llm.rounds import blob, mix, ragged, slices
 from cellspark.llm.words import LOWER_BYTES, sequences, words
 from cellspark.operators.components import connected_components
+from cellspark.operators.joins import rows_of_keys
 from cellspark.work import written
 
 TREES, DEPTH = 16, 8
@@ -249,7 +250,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -> Data
     likely = written(likely, "candidates")
 
     def sets(ids: DataFrame) -> DataFrame:
-        return texts.join(ids.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(length), "id long, shingles binary")
+        return rows_of_keys(texts, ids, "doc_id").mapInArrow(_sets(length), "id long, shingles binary")
 
     ends = likely.select("a").union(likely.select("b")).distinct()
     links = _with_both(likely, sets(ends), "shingles").mapInArrow(_linked(percent), "a long, b long")
