@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cellspark.llm.vectors import matrix
 
-BLOCK_ROWS, BLOCK_QUERIES = 65536, 256
+#: Rows of an index, and queries that it answers: at most, and at least if that keeps more tasks busy.
+BLOCK_ROWS, MOST_QUERIES, LEAST_QUERIES = 65536, 8192, 256
 
 
 class BitSlices:
@@ -95,14 +96,17 @@ def top_scores(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables have vec_id and numbers, an array of whole numbers (long); missing components count as 0. A query
     is not compared with rows of its own vec_id. Ties go to the smaller vec_id; a null vec_id takes
     no part. Identical rows count once. Every row meets every query, in blocks of rows and queries of
-    bounded size; only k rows per query leave a block. Inner products must fit a long.
+    bounded size; only k rows per query leave a block. A block's index answers thousands of queries, so few
+    copies of the rows are shuffled; only tables of few blocks are cut finer. Inner products must fit a long.
     """
     rows, queries = (t.select("vec_id", "numbers").where("vec_id is not null").distinct() for t in (rows, queries))
     queries = queries.withColumn("query", F.xxhash64("vec_id", "numbers"))
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("numbers"))).first()
     n_queries, wide = queries.agg(F.count("*"), F.max(F.size("numbers"))).first()
     width = max(width or 0, wide or 0)
-    row_blocks, query_blocks = max(1, -(-n_rows // BLOCK_ROWS)), max(1, -(-n_queries // BLOCK_QUERIES))
+    row_blocks, query_blocks = max(1, -(-n_rows // BLOCK_ROWS)), max(1, -(-n_queries // MOST_QUERIES))
+    idle = rows.sparkSession.sparkContext.defaultParallelism // row_blocks
+    query_blocks = max(query_blocks, min(idle, -(-n_queries // LEAST_QUERIES)))
 
     def search(key: tuple[pa.Scalar, ...], own: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
