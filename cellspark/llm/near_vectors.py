@@ -53,9 +53,13 @@ class Quantiser(NamedTuple):
         parts = np.array_split(np.arange(x.shape[1]), min(SUBSPACES, x.shape[1]))
         return cls(coarse, parts, [centres(rest[:, p], min(CODEWORDS, len(x))) for p in parts])
 
+    def nearest(self, x: np.ndarray) -> np.ndarray:
+        """List of every row."""
+        return np.argmin((self.lists**2).sum(1) - 2 * x @ self.lists.T, axis=1)
+
     def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and coding error of every row."""
-        near = np.argmin((self.lists**2).sum(1) - 2 * x @ self.lists.T, axis=1)
+        near = self.nearest(x)
         rest = x - self.lists[near]
         codes = np.stack([np.argmin((w**2).sum(1) - 2 * rest[:, p] @ w.T, axis=1) for p, w in zip(self.subspaces, self.words, strict=True)], axis=1)
         error = sum(((rest[:, p] - w[c]) ** 2).sum(1) for p, w, c in zip(self.subspaces, self.words, codes.T, strict=True))
@@ -142,13 +146,14 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         for b in batches:
             for at in range(0, b.num_rows, 1024):
                 part = b.slice(at, 1024)
-                row, of = coder.probes(units(part.column("embedding")), threshold)
+                x = units(part.column("embedding"))
+                row, of = coder.probes(x, threshold)
                 t = part.select(["first", "copies", "embedding"]).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(of), *t.columns], names=["list", "first", "copies", "embedding"])
+                yield pa.RecordBatch.from_arrays([pa.array(of), *t.columns, pa.array(coder.nearest(x)[row])], names=["list", "first", "copies", "embedding", "home"])
 
     kept = f"list long, first long, copies long, embedding {kind}"
     indexed = classes.mapInArrow(index, kept + ", codes binary, error double")
-    probing = classes.mapInArrow(probe, kept)
+    probing = classes.mapInArrow(probe, kept + ", home long")
 
     def crowd(table: DataFrame) -> list[int]:
         found = {r["list"]: r["count"] for r in table.groupBy("list").count().collect()}  # at most LISTS rows
@@ -179,11 +184,15 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         if not found:
             return pa.table({c: pa.array([], pa.int64()) for c in ("id", "root", "links")})
         a, b = (np.concatenate(c) for c in zip(*found, strict=True))
-        links = np.bincount(a, weights=left.column("copies").to_numpy()[b], minlength=len(x)).astype(np.int64)
         ids, place = np.unique(np.concatenate([theirs[a], mine[b]]), return_inverse=True)
-        root = local_roots(place[: len(a)], place[len(a) :], len(ids))
-        some = np.flatnonzero(links)
-        return pa.table({"id": np.concatenate([ids, theirs[some]]), "root": np.concatenate([ids[root], theirs[some]]), "links": np.concatenate([np.zeros(len(ids), np.int64), links[some]])})
+        asking, asked_for = place[: len(a)], place[len(a) :]
+        some, b_place = np.unique(b, return_inverse=True)
+        both = np.zeros((len(some), n_lists), bool)
+        both[coder.probes(y[some], threshold)] = True
+        unseen = ~both[b_place, right.column("home").to_numpy()[a]]  # the other one does not find this link itself
+        links = np.bincount(asking, weights=left.column("copies").to_numpy()[b], minlength=len(ids))
+        links += np.bincount(asked_for[unseen], weights=right.column("copies").to_numpy()[a[unseen]], minlength=len(ids))
+        return pa.table({"id": ids, "root": ids[local_roots(asking, asked_for, len(ids))], "links": links.astype(np.int64)})
 
     found = blocks(indexed, "own_block", own, "asked_block", asked).cogroup(blocks(probing, "asked_block", asked, "own_block", own)).applyInArrow(compare, "id long, root long, links long").checkpoint()
     count = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def test_recall_at_the_threshold_in_many_dimensions(spark):
 @pytest.mark.parametrize("block", [65536, 64])
 def test_top_scores_are_exact(spark, monkeypatch, block):
     monkeypatch.setattr(top, "BLOCK_ROWS", block)
-    monkeypatch.setattr(top, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(top, "MOST_QUERIES", 7)
     rng = np.random.default_rng(5)
     x = rng.integers(-9, 10, size=(300, 6))
     x[50:90] = x[7]  # ties
@@ -78,3 +79,15 @@ def test_top_scores_are_exact(spark, monkeypatch, block):
     few = top.top_scores(rows.where(F.col("vec_id") < 9), rows.where("vec_id = 0")).collect()
     assert [r.vec_id for r in few].count(0) == 0 and len(few) == 2
     assert top.top_scores(rows.limit(0), rows).count() == 0
+
+
+def test_links_count_for_both_vectors(spark):
+    """Pairs right at the threshold, some of which only one of the two finds."""
+    draw, n = np.random.default_rng(8), 20_000
+    x, y = draw.normal(size=(2, n, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(1)[:, None] * x
+    y = 0.9005 * x + (1 - 0.9005**2) ** 0.5 * y / np.linalg.norm(y, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(2 * n), "embedding": list(np.concatenate([x, y]))}))
+    got = near.near_vectors(table).groupBy(F.col("vec_id") % n).agg(F.min("n_links").alias("least"), F.max("n_links").alias("most")).toPandas()
+    assert (got.least == got.most).all() and got.least.mean() > 0.995
