@@ -26,9 +26,10 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """`rows` whose `column` is in the only column of `keys`: a semi-join for wide rows of which few are wanted.
 
     Each key sets one bit of a map of fixed size, which is sent to every task, so most unwanted rows go before the shuffle. The
-    join that follows is exact; with very many keys the map lets more rows through to it and loses none.
+    join that follows is exact; with very many keys the map lets more rows through to it and loses none. It is an inner join
+    with distinct keys, since the optimizer would move a semi-join, and with it the shuffle, below the map.
     """
-    keys = keys.toDF(column)
+    keys = keys.toDF(column).distinct()
 
     def place(c: str) -> Column:
         return F.pmod(F.xxhash64(c), F.lit(MAP_BITS)) + 1
@@ -38,4 +39,4 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     at = F.bitmap_bit_position(place(column)).cast("int")
     byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
     likely = rows.withColumn("_part", F.bitmap_bucket_number(place(column))).join(F.broadcast(bits), "_part")
-    return likely.where(F.getbit(byte, at % 8) == 1).select(*rows.columns).join(keys, column, "left_semi")
+    return likely.where(F.getbit(byte, at % 8) == 1).select(*rows.columns).join(keys, column).select(*rows.columns)

@@ -14,3 +14,16 @@ def test_rows_of_keys(spark):
     assert got.columns == ["k", "t", "part"] and want.count() > 2000
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert rows_of_keys(rows, keys.where("false"), "k").isEmpty()
+
+
+def test_rows_are_sorted_out_before_the_shuffle(spark, tmp_path):
+    spark.range(1000).selectExpr("id as k", "'text' as t").write.parquet(str(tmp_path / "rows"))
+    spark.range(0, 1000, 100).write.parquet(str(tmp_path / "keys"))
+    rows, keys = (spark.read.parquet(str(tmp_path / n)) for n in ("rows", "keys"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = rows_of_keys(rows, keys, "k")._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 2 and "getbit" in joins[1].lower() and "getbit" not in joins[0].lower(), plan
