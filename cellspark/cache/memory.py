@@ -97,17 +97,23 @@ class MemoryCache:
         self._data.setdefault(key, []).extend(added)
         return added
 
-    def append_partitioned(self, members: DataFrame, rows: DataFrame, key_col: str = "cache_key", pos_col: str = "pos") -> DataFrame:
+    def append_partitioned(self, members: DataFrame, rows: DataFrame, key_col: str = "cache_key", pos_col: str = "pos", apart: bool = True) -> DataFrame:
         """Append many datasets of many keys in one job.
 
         `members` lists the datasets (key_col, pos_col: position in the key's list); `rows` holds
         their rows tagged with the same two columns. All datasets are checkpointed together, one
         folder per key, then persisted; each is counted by one aggregation. Returns the
         members with their row count `n` (0 for a dataset without rows).
+
+        Not `apart`, all keys share their files, which suits many small keys; the files of a key that is
+        released alone then stay until the whole append is released.
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
         rows = rows.withColumn(FOLDER, key_folder(key_col))
-        by_folder(rows, [FOLDER]).write.partitionBy(FOLDER).parquet(path)
+        if apart:
+            by_folder(rows, [FOLDER]).write.partitionBy(FOLDER).parquet(path)
+        else:
+            rows.write.parquet(path)
         stored = self._read(path, rows.schema)
         counts = stored.groupBy(key_col, pos_col).count().withColumnRenamed("count", "n")
         listed = members.join(counts, [key_col, pos_col], "left").fillna(0, subset=["n"]).persist()

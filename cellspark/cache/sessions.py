@@ -71,8 +71,8 @@ class SessionStore:
         kept = found.join(members.where(F.col("op_id") == FOUND), "cache_key", "left_semi")
         data = data.unionByName(self.rows(kept, data.drop("op_id").schema).withColumn("op_id", F.lit(FOUND).cast("long")))
         cache = MemoryCache(self.spark)
-        held = cache.append_partitioned(members, data, pos_col="op_id")
-        cache.all_rows().drop("op_id").write.mode("overwrite").partitionBy(FOLDER).parquet(f"{self.root}/data/session={session}")
+        held = cache.append_partitioned(members, data, pos_col="op_id", apart=False)
+        cache.all_rows().drop("op_id", FOLDER).write.mode("overwrite").parquet(f"{self.root}/data/session={session}")
         left = held.groupBy("cache_key").agg(F.sum("n").alias("n"))
         refused = replayed.where(F.col("effect") == log.REFUSED).groupBy("cache_key").agg(F.count("*").alias("n_refused"))
         changed = touched.join(left, "cache_key", "left").join(refused, "cache_key", "left").join(found.select("cache_key", F.col("n").alias("n_found")), "cache_key", "left")

@@ -10,13 +10,14 @@ import pytest
 from cellspark.cache.days import DayCache
 from cellspark.cache.memory import MemoryCache
 from cellspark.cache.parquet import ParquetCache
+from cellspark.cache.sessions import SessionStore
 from cellspark.jobs import cache, scans
 from cellspark.operators.versions import merge_puts
 from cellspark.sinks.regions import export_by_region, scan_export
 from cellspark.sources.records import decode
 from cellspark.sources.text import parse_dumps
 from cellspark.tables import CELL_COLUMNS, read_table
-from cellspark.work import fresh_dir, read_state, write_state
+from cellspark.work import fresh_dir, list_children, read_state, write_state
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -148,3 +149,13 @@ def test_only_one_of_two_writers_follows_a_state(spark):
         write_state(spark, folder, 0, "other")
     write_state(spark, folder, 1, "two")
     assert read_state(spark, folder) == (2, "two")
+
+
+def test_a_session_writes_few_files_for_many_small_datasets(spark):
+    ops = spark.range(200).selectExpr("id as op_id", "concat('key', id) as cache_key", "'append' as mode", "timestamp_seconds(id) as op_at")
+    store = SessionStore(spark, fresh_dir(spark, "sessions"))
+    for session in (1, 2):
+        store.work(session, ops, spark.range(200).selectExpr("id as op_id", "id as value"))
+        folder = f"{store.root}/data/session={session}"
+        assert 0 < len(list_children(spark, folder)) < 50 and not [n for n in list_children(spark, folder) if "=" in n]
+    assert {(r.session, r.n_found, r.n_left) for r in store.report().collect()} == {(1, None, 1), (2, 1, 2)}
