@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,25 +83,34 @@ def top_rows(cells: DataFrame, k: int) -> DataFrame:
     )
 
 
+#: Rows that are counted at once.
+COUNTED_ROWS = 1 << 18
+
+
 def _misra_gries(k: int, cols: list[str]):
     """Per task: Misra-Gries summary of the keys `cols` with at most k counters (error <= n / (k + 1))."""
 
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
+    def reduce(counts: pa.Table) -> pa.Table:
+        if counts.num_rows <= k:
             return counts
-        cut = np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1]
-        counts = counts - cut
-        return counts[counts > 0]
+        n = counts["n"].to_numpy()
+        left = n - np.partition(n, len(n) - k - 1)[len(n) - k - 1]
+        return counts.select(cols).append_column("n", pa.array(left)).filter(pa.array(left > 0))
+
+    def add(parts: list[pa.Table]) -> pa.Table:
+        counts = pa.concat_tables(parts).group_by(cols, use_threads=False).aggregate([("n", "sum")])
+        return counts.select([*cols, "n_sum"]).rename_columns([*cols, "n"])
 
     def run(batches):
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            c = pdf.groupby(cols, sort=False).size()
-            acc = c if acc.empty else acc.add(c, fill_value=0).astype("int64")
-            if len(acc) > 4 * k:
-                acc = reduce(acc)
-        if len(acc):  # a task without rows has no summary
-            yield reduce(acc).rename("n").reset_index()
+        parts, rows = [], 0
+        for batch in batches:
+            ones = pa.array(np.ones(batch.num_rows, np.int64))
+            parts.append(pa.Table.from_batches([batch]).append_column("n", ones))
+            rows += batch.num_rows
+            if rows >= COUNTED_ROWS:
+                parts, rows = [reduce(add(parts))], 0
+        if parts:  # a task without rows has no summary
+            yield from reduce(add(parts)).to_batches()
 
     return run
 
@@ -113,7 +122,7 @@ def heavy_hitters(cells: DataFrame, cols: list[str], k: int = 2000) -> DataFrame
     into tasks; keys that are rare in every task are dropped from the summary.
     """
     schema = cells.select(*cols).schema.add("n", "long")
-    summaries = cells.select(*cols).mapInPandas(_misra_gries(k, cols), schema=schema)
+    summaries = cells.select(*cols).mapInArrow(_misra_gries(k, cols), schema=schema)
     return summaries.groupBy(*cols).agg(F.sum("n").alias("est_n"))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -70,6 +72,19 @@ def test_assign_regions_brute_force(spark):
         assert got[k] == want[0], k
 
 
+def test_summary_of_keys_takes_no_longer_as_rows_go_on():
+    def batches(n):
+        for i in range(n):
+            rare = pa.array([f"row{j}" for j in range(i * 10_000, i * 10_000 + 9_000)] + ["hot"] * 1000)
+            yield pa.record_batch({"table_name": pa.array(["t"] * 10_000), "row_key": rare})
+
+    start = time.process_time()
+    (found,) = stats._misra_gries(2000, ["table_name", "row_key"])(batches(200))
+    assert time.process_time() - start < 15
+    best = max(found.to_pylist(), key=lambda r: r["n"])
+    assert found.num_rows <= 2000 and best["row_key"] == "hot" and 200_000 - best["n"] <= 2_000_000 / 2001
+
+
 def test_heavy_hitters_error_bound(spark):
     rnd = random.Random(3)
     rows = [("t", "hot")] * 3000 + [("t", f"w{i % 40}") for i in range(2000)] + [("t", f"r{rnd.randint(0, 10**6)}") for _ in range(5000)]
