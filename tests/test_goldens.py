@@ -184,6 +184,19 @@ def test_output_file_count(spark, sf001):
     assert back.count() == cells.count()
 
 
+def test_output_files_take_shares_of_small_files(spark, monkeypatch):
+    from cellspark.sinks import export
+    from cellspark.work import fresh_dir
+
+    monkeypatch.setattr(export, "PIECE_ROWS", 100)
+    rows, out = spark.range(0, 10_000, 1, 3).selectExpr("id", "sha2(string(id), 256) as text"), fresh_dir(spark, "files")
+    export.write_with_files(rows, out, 4)
+    back = spark.read.parquet(out)
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 4 and min(sizes) > 1500
+    assert back.exceptAll(rows).isEmpty() and back.count() == 10_000
+
+
 def test_explicit_cuts_make_equal_ranges_and_one_empty(spark):
     from cellspark.operators.ranges import cut_ranges, range_number
 
