@@ -59,20 +59,18 @@ def latest_upserts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQue
     """Keep the newest decoded value per (row_key, qualifier) from a record stream.
 
     The winner is the update with the greatest timestamp, then topic, partition, offset, whatever
-    the arrival order. A streaming aggregation holds the current winner per key in state; each
-    micro-batch emits the keys it changed, which go into the table at `out`.
+    the arrival order. Each micro-batch puts its own winners into the table at `out`, which keeps the
+    greatest of every key, so the stream holds no state that grows with the keys.
     """
-    updates = rec.decode(stream, keep=UPDATE_ORDER)
-    latest = updates.groupBy("row_key", "qualifier").agg(
-        F.max(F.struct(*[F.col(c) for c in UPDATE_ORDER], F.col("value"))).alias("_w")
-    )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, out, batch_id, UPDATE_KEYS)
+        latest = rec.decode(batch, keep=UPDATE_ORDER).groupBy(*UPDATE_KEYS).agg(
+            F.max(F.struct(*[F.col(c) for c in UPDATE_ORDER], F.col("value"))).alias("_w")
+        )
+        upsert_batch(latest, out, batch_id, UPDATE_KEYS)
 
     return (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(each)
+        stream.writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

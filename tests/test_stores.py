@@ -16,6 +16,7 @@ from cellspark.operators.versions import merge_puts
 from cellspark.sinks.regions import export_by_region, scan_export
 from cellspark.sources.records import decode
 from cellspark.sources.text import parse_dumps
+from cellspark.streaming.records import latest_upserts, read_latest, record_files
 from cellspark.tables import CELL_COLUMNS, read_table
 from cellspark.work import fresh_dir, list_children, read_state, write_state
 
@@ -159,3 +160,16 @@ def test_a_session_writes_few_files_for_many_small_datasets(spark):
         folder = f"{store.root}/data/session={session}"
         assert 0 < len(list_children(spark, folder)) < 50 and not [n for n in list_children(spark, folder) if "=" in n]
     assert {(r.session, r.n_found, r.n_left) for r in store.report().collect()} == {(1, None, 1), (2, 1, 2)}
+
+
+def test_stream_of_newest_values_holds_no_state(spark):
+    work = fresh_dir(spark, "newest")
+    # made up for the test
+    for i, text in enumerate(("old", "new", "older")):
+        at = (5, 9, 1)[i]
+        row = f"select cast('r' as binary) key, cast('{{\"q\": \"{text}\"}}' as binary) value, 't' topic, 0 partition, {i}L offset, timestamp_seconds({at}) timestamp, 0 timestampType"
+        spark.sql(row).write.parquet(f"{work}/landing/{i}")
+        query = latest_upserts(record_files(spark, f"{work}/landing/*"), f"{work}/out", f"{work}/checkpoint")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert [(r.row_key, r.qualifier, r.value) for r in read_latest(spark, f"{work}/out").collect()] == [("r", "q", "new")]
