@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cellspark.operators.joins import rows_of_keys
+from cellspark.operators.joins import likely_rows, rows_of_keys
+from cellspark.operators.versions import latest_of_rows
 
 
 def test_rows_of_keys(spark):
@@ -27,3 +28,23 @@ def test_rows_are_sorted_out_before_the_shuffle(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert len(joins) == 2 and "getbit" in joins[1].lower() and "getbit" not in joins[0].lower(), plan
+
+
+def test_likely_rows_and_the_rest(spark):
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id % 50) as a", "cast(id as string) as b")
+    keys = rows.where("cast(b as int) % 9 = 0").select("a", "b")
+    likely, rest = (likely_rows(rows, keys, ["a", "b"], wanted=w) for w in (True, False))
+    assert likely.unionByName(rest).exceptAll(rows).isEmpty() and likely.count() + rest.count() == 5000
+    assert keys.exceptAll(likely).isEmpty() and likely.count() < 1000
+    assert likely_rows(rows, keys.where("false"), ["a", "b"], wanted=False).count() == 5000
+
+
+def test_rows_fetched_by_key_are_reduced_before_the_exact_join(spark, tmp_path):
+    cells = spark.range(2000).selectExpr("'t' as table_name", "'hot' as row_key", "'f' as family", "cast(id % 3 as string) as qualifier", "id as ts", "id as seq", "cast('v' as binary) as value")
+    cells.write.parquet(str(tmp_path / "cells"))
+    got = latest_of_rows(spark.read.parquet(str(tmp_path / "cells")), cells.select("table_name", "row_key"))
+    lines = got._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    newest = next(i for i, line in enumerate(lines) if "max_by" in line and "Aggregate" in line)
+    joins = [i for i, line in enumerate(lines) if "Join" in line]
+    assert joins[0] < newest < joins[1], lines
+    assert sorted(r.ts for r in got.collect()) == [1997, 1998, 1999]
