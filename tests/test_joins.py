@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cellspark.operators.joins import likely_rows, rows_of_keys
 from cellspark.operators.versions import latest_of_rows
+from cellspark.sources.enrich import with_stored_values
 
 
 def test_rows_of_keys(spark):
@@ -48,3 +49,12 @@ def test_rows_fetched_by_key_are_reduced_before_the_exact_join(spark, tmp_path):
     joins = [i for i, line in enumerate(lines) if "Join" in line]
     assert joins[0] < newest < joins[1], lines
     assert sorted(r.ts for r in got.collect()) == [1997, 1998, 1999]
+
+
+def test_records_are_decoded_once_to_find_stored_values(spark):
+    # made up for the test
+    records = spark.sql("select cast('r' as binary) key, cast('{\"q\": \"new\"}' as binary) value, 't' topic, 0 partition, 1L offset, timestamp_millis(50) timestamp, 0 timestampType")
+    cells = spark.range(100).selectExpr("'t' as table_name", "if(id < 60, 'r', 's') as row_key", "'f' as family", "'q' as qualifier", "id as ts", "id as seq", "cast(cast(id as string) as binary) as value")
+    got = with_stored_values(records, cells)
+    assert "json" not in got._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [(r.stored_ts, bytes(r.stored_value)) for r in got.collect()] == [(50, b"50")]
