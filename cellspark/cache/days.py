@@ -11,13 +11,15 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellspark.functions.order import epoch_day
+from cellspark.operators.joins import likely_rows
+from cellspark.operators.union import union_all
 from cellspark.sinks.export import by_folder
 from cellspark.tables import empty_table
-from cellspark.work import fresh_dir, list_children, read_state, write_state
+from cellspark.work import fresh_dir, list_children, read_state, write_state, written
 
 ROW = ["table_name", "row_key"]
 VERSION = "family string, ts long, is_put int, write_id long, value binary"
@@ -29,13 +31,17 @@ def _entries(source: DataFrame, is_put: int, write_id: str) -> DataFrame:
     return source.select(*ROW, F.col("ts").alias("newest"), "qualifier", version.alias("version"))
 
 
+def _day(ts: str) -> Column:
+    day = epoch_day(ts)
+    return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
+
+
 def _maps(entries: DataFrame) -> DataFrame:
     """One row per table row: its newest ts, the greatest version of each qualifier, and its day."""
     best = entries.groupBy(*ROW, "qualifier").agg(F.max("newest").alias("newest"), F.max("version").alias("version"))
     pairs = F.sort_array(F.collect_list(F.struct("qualifier", "version")))
-    day = epoch_day("newest")
     maps = best.groupBy(*ROW).agg(F.max("newest").alias("newest"), F.map_from_entries(pairs).alias("cells"))
-    return maps.withColumn("dt", F.year(day) * 10000 + F.month(day) * 100 + F.day(day))
+    return maps.withColumn("dt", _day("newest"))
 
 
 class DayCache:
@@ -73,17 +79,19 @@ class DayCache:
 
         On equal ts a put beats a stored cell and a later put an earlier one. A row whose newest version moves leaves its old day.
         """
-        puts = _entries(mutations, 1, "mutation_id")
-        whole = self.read()
-        old = whole.join(puts.select(*ROW).distinct(), ROW, "left_semi").checkpoint()
-        stored = old.select(*ROW, "newest", F.explode("cells").alias("qualifier", "version"))
-        before = old.select(*ROW, F.col("dt").alias("old_dt"), F.map_entries("cells").alias("old_cells"))
-        new = _maps(stored.unionByName(puts)).join(before, ROW, "left")
-        changed = new.where(~F.col("old_cells").eqNullSafe(F.map_entries("cells")) | ~F.col("old_dt").eqNullSafe(F.col("dt"))).checkpoint()
+        puts = written(_maps(_entries(mutations, 1, "mutation_id")).drop("dt"), "puts")
+        old = likely_rows(self.read(), puts, ROW).select(*ROW, *(F.col(c).alias(f"old_{c}") for c in ("newest", "cells", "dt")))
+        both = puts.join(old, ROW, "left").withColumn("newest", F.greatest("old_newest", "newest"))
+        merged = F.map_zip_with(F.coalesce("old_cells", F.create_map().cast(puts.schema["cells"].dataType)), "cells", lambda _, a, b: F.greatest(a, b))
+        new = both.withColumn("cells", F.map_from_entries(F.sort_array(F.map_entries(merged)))).withColumn("dt", _day("newest"))
+        same = F.map_entries("old_cells").eqNullSafe(F.map_entries("cells")) & F.col("old_dt").eqNullSafe(F.col("dt"))
+        changed = written(new.where(~same).select(*ROW, "newest", "cells", "dt", "old_dt"), "changed")
         days = [r["d"] for r in changed.select(F.explode(F.array("dt", "old_dt")).alias("d")).where("d is not null").distinct().collect()]
         if days:
-            kept = self.read().where(F.col("dt").isin(days)).join(changed.select(*ROW), ROW, "left_anti")
-            self._replace(kept.unionByName(changed.drop("old_dt", "old_cells")), days)
+            stored = self.read().where(F.col("dt").isin(days))
+            gone = changed.select(*ROW, F.lit(True).alias("gone"))
+            kept = likely_rows(stored, gone, ROW).join(gone, ROW, "left").where("gone is null").drop("gone")
+            self._replace(union_all([likely_rows(stored, gone, ROW, wanted=False), kept.select(*stored.columns), changed.select(*stored.columns)]), days)
         return sorted(days)
 
     def entries(self, start: int | None = None, end: int | None = None) -> DataFrame:

@@ -162,6 +162,17 @@ def test_a_session_writes_few_files_for_many_small_datasets(spark):
     assert {(r.session, r.n_found, r.n_left) for r in store.report().collect()} == {(1, None, 1), (2, 1, 2)}
 
 
+def test_refresh_merges_puts_into_the_rows_they_touch(spark):
+    schema = "table_name string, row_key string, family string, qualifier string, ts long, seq long, value binary"
+    days = DayCache(spark)
+    days.build(spark.createDataFrame([("t", f"row{i}", "f", q, i, 1, b"old") for i in range(300) for q in "ba"], schema))
+    puts = spark.createDataFrame([("t", "row7", "f", "c", 900, 2, b"new"), ("t", "row8", "f", "a", 1, 3, b"late"), ("t", "more", "f", "a", 5, 4, b"new")], schema.replace("seq", "mutation_id"))
+    assert days.refresh(puts) == [19700101]
+    got = {(r.row_key, r.qualifier): bytes(r.value) for r in days.entries().collect()}
+    assert len(got) == 602 and {k for k, v in got.items() if v != b"old"} == {("row7", "c"), ("more", "a")}
+    assert days.refresh(puts) == []
+
+
 def test_stream_of_newest_values_holds_no_state(spark):
     work = fresh_dir(spark, "newest")
     # made up for the test
