@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from cellspark.llm.rounds import LAST, blob, by_part, in_buckets, joined, messages, mix, part_of, parts_of, ragged, slices, two_rounds, unpack
 
 GRAM = 16
-#: Text that is sorted at once.
-SORT_BYTES = 4 << 20
+#: Text that is sorted at once; sorting takes some 40 times as much memory.
+SORT_BYTES = 1 << 20
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = np.uint64(0xD6E8FEB86659FD93)

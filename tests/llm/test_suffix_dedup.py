@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
-from cellspark.llm.suffix_dedup import remove_repeats, string_buckets, without_repeats
+from cellspark.llm.suffix_dedup import SORT_BYTES, remove_repeats, string_buckets, without_repeats
 
 NO_ID = 2**63 - 1
 
@@ -70,3 +71,12 @@ def test_columns_stay_and_empty_table(spark):
     assert got[1].text == same and got[1].kept == "a"
     assert got[2].text == "b" and got[2].n_chars == 1 and got[2].n_bytes == 6
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_text_sorted_at_once_takes_little_memory():
+    data = np.random.default_rng(1).integers(97, 123, SORT_BYTES).astype(np.uint8)
+    tracemalloc.start()
+    string_buckets(data, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
